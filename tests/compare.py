@@ -19,10 +19,8 @@ def duck(data_dir: str, sql: str, tables: list[str]):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -32,13 +30,13 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
 
 
 def rows_equal(left, right, tol: float = 1e-6) -> tuple[bool, str]:
-    a = sorted((tuple(_norm(v) for v in r) for r in left), key=lambda r: repr(r))
-    b = sorted((tuple(_norm(v) for v in r) for r in right), key=lambda r: repr(r))
+    a = sorted((tuple(_norm(v) for v in r) for r in left), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in right), key=_sort_key)
     if len(a) != len(b):
         return False, f"row counts differ: {len(a)} vs {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):

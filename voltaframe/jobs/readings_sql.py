@@ -119,7 +119,7 @@ CASE WHEN {s} > 1 AND {c} < 0 THEN 'driving'
      WHEN {s} < 1 AND {s} > -1 AND {c} = 0 THEN 'parking'
      ELSE 'unknown' END"""
 
-FILLED_READINGS = (
+FILLED_CTE = (
     SERIES_ROWS
     + f""",
 nb AS (
@@ -134,12 +134,14 @@ f AS (
          {_LINEAR} AS speed_kmh, """
     + ", ".join(_PEERS.format(c=c) + f" AS {c}" for c in _HOLD)
     + """, latitude, longitude
-  FROM nb)
-SELECT *, """
+  FROM nb),
+filled AS (SELECT *, """
     + _STATUS.format(s="speed_kmh", c="battery_current")
-    + " AS vehicle_status FROM f"
+    + " AS vehicle_status FROM f)"
 )
 
+FILLED_READINGS = FILLED_CTE + "\nSELECT * FROM filled"
+
 LABEL_OPERATING_STATE = (
     "SELECT DISTINCT ON (source_file, record_index) source_file, record_index, "
     + _STATUS.format(s="speed_kmh", c="battery_current")

@@ -266,6 +266,7 @@ def with_runs(
     breaks: Callable[[Column], Column],
     fields: Sequence[str] = (),
     run: str = "_run",
+    next: str | None = None,
 ) -> DataFrame:
     """Label maximal runs of consecutive member rows of a key (gaps and islands).
 
@@ -274,10 +275,12 @@ def with_runs(
     ``fields`` of the previous row. ``run`` becomes the series position struct
     of the run's first row, NULL for non-members. Run starts are counted per
     bucket and carried across buckets like held values, so runs may span any
-    number of buckets.
+    number of buckets. With ``next`` the next row's struct (``__m`` marks a
+    member, plus ``_t`` and ``fields``) is kept under that name.
     """
     out = df.withColumn("__m", F.coalesce(member, F.lit(False)))
-    out = with_neighbors(out, spec, ["__m", _T, *fields], prev="__p", next="__n").drop("__n")
+    out = with_neighbors(out, spec, ["__m", _T, *fields], prev="__p", next="__n")
+    out = out.withColumnRenamed("__n", next) if next else out.drop("__n")
     prev = F.col("__p")
     start = F.col("__m") & (prev.isNull() | ~prev["__m"] | F.coalesce(breaks(prev), F.lit(False)))
     out = out.withColumn("__s", F.when(start, spec.order_struct()))
