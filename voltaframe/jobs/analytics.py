@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.functions.time import parse_utc_time
-from voltaframe.jobs.readings import _raw, filled
-from voltaframe.operators import daily, fleet, quality, readings, resample, sessions
+from voltaframe.jobs.readings import _raw, filled, filled_stage
+from voltaframe.operators import daily, fleet, quality, readings, resample, series, sessions
 from voltaframe.operators.asof import last_before
 from voltaframe.operators.ranking import global_rank, top_k_per_group
 from voltaframe.operators.sampling import stratified_sample
@@ -19,26 +19,26 @@ DAILY_FIELDS = [_T, "speed_kmh", "battery_voltage", "battery_current", "vehicle_
 
 
 def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.drive_sessions(filled(spark, data_dir)).select(
+    return sessions.drive_sessions(filled_stage(spark, data_dir)).select(
         "vehicle_id", "start_time", "end_time", "readings", "duration_s", "max_speed", "distance_km",
         "soc_start", "soc_end",
     )
 
 
 def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.charging_sessions(filled(spark, data_dir)).select(
+    return sessions.charging_sessions(filled_stage(spark, data_dir)).select(
         "vehicle_id", "start_time", "end_time", "readings", "soc_start", "soc_end", "energy_kwh"
     )
 
 
 def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.temperature_excursions(filled(spark, data_dir)).select(
+    return sessions.temperature_excursions(filled_stage(spark, data_dir)).select(
         "vehicle_id", "start_time", "end_time", "readings", "max_temp"
     )
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = readings.series_rows(_raw(spark, data_dir))
+    rows = series.materialize(readings.series_rows(_raw(spark, data_dir)), readings.READINGS)
     parts = [sessions.stuck_runs(rows, c) for c in ("battery_voltage", "battery_soc_percent", "battery_temp_celsius")]
     out = parts[0]
     for p in parts[1:]:
@@ -51,7 +51,7 @@ def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paired(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.with_next(filled(spark, data_dir), DAILY_FIELDS)
+    return daily.with_next(filled_stage(spark, data_dir), DAILY_FIELDS)
 
 
 def distance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +67,11 @@ def status_time_per_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def gps_distance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.gps_distance_daily(daily.position_pairs(filled(spark, data_dir)))
+    return daily.gps_distance_daily(daily.position_pairs(filled_stage(spark, data_dir)))
 
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.gps_jumps(daily.position_pairs(filled(spark, data_dir))).select(
+    return daily.gps_jumps(daily.position_pairs(filled_stage(spark, data_dir))).select(
         "vehicle_id", "source_file", "record_index", "from_time", "to_time", "distance_km", "implied_kmh"
     )
 
@@ -81,7 +81,7 @@ def vehicle_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     integrals (all pre-aggregated to vehicle-day rows) and the day's count of
     records dropped by validation."""
     raw = _raw(spark, data_dir)
-    f = filled(spark, data_dir)
+    f = filled_stage(spark, data_dir)
     paired = daily.with_next(f, DAILY_FIELDS)
     key = ["vehicle_id", "reading_date"]
     base = f.groupBy("vehicle_id", F.to_date("event_time").alias("reading_date")).agg(
@@ -97,7 +97,7 @@ def vehicle_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*key, F.col("seconds").alias("driving_s"))
     )
     dropped = (
-        quality.quarantine(quality.distinct_records(raw))
+        quality.distinct_records(quality.quarantine(raw))
         .select("vehicle_id", F.to_date(parse_utc_time("timestamp")).alias("reading_date"))
         .filter(F.col("vehicle_id").isNotNull() & F.col("reading_date").isNotNull())
         .groupBy(*key)
@@ -189,11 +189,11 @@ def rolling_speed_mean_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soc_rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resample.soc_rate(filled(spark, data_dir))
+    return resample.soc_rate(filled_stage(spark, data_dir))
 
 
 def regular_grid_hold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resample.regular_grid_hold(filled(spark, data_dir))
+    return resample.regular_grid_hold(filled_stage(spark, data_dir))
 
 
 def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soc_at_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = filled(spark, data_dir)
+    f = filled_stage(spark, data_dir)
     checks = _checks(spark, data_dir).select("check_id", "vehicle_id", "checked_at")
     out = last_before(
         f, checks, "vehicle_id", "event_time", "checked_at",

@@ -28,7 +28,9 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw records that validation drops, with the broken fields;
     written to a quarantine table, which is returned."""
-    rows = quality.quarantine(quality.distinct_records(_raw(spark, data_dir)))
+    # Copies are identical rows, so filtering before de-duplication gives the
+    # same rows while only the dropped ones are shuffled.
+    rows = quality.distinct_records(quality.quarantine(_raw(spark, data_dir)))
     out = rows.select("source_file", "record_index", "vehicle_id", "timestamp", "failed_fields")
     target = run_folder(spark, "quarantine_invalid_readings")
     out.write.mode("overwrite").parquet(target)
@@ -135,6 +137,12 @@ def filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.filled_readings(_raw(spark, data_dir))
 
 
+def filled_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled readings checkpointed, for jobs that run further series
+    windows on them (each of which reads its input twice)."""
+    return series.materialize(filled(spark, data_dir), readings.READINGS)
+
+
 def fill_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.public_filled(filled(spark, data_dir))
 

@@ -66,21 +66,56 @@ def prepare(df: DataFrame, spec: SeriesSpec, dedupe_on: Sequence[str] | None = N
     partitioning because copies share key and time, so it costs no shuffle.
     """
     micros = F.unix_micros(F.col(spec.time))
-    out = df.withColumn(BUCKET, F.floor(micros / F.lit(spec.bucket_seconds * 1_000_000)))
-    out = out.withColumn(_T, F.unix_seconds(F.col(spec.time)))
-    out = out.repartition(F.col(spec.key), F.col(BUCKET))
+    source = df.withColumn(BUCKET, F.floor(micros / F.lit(spec.bucket_seconds * 1_000_000)))
+    source = source.withColumn(_T, F.unix_seconds(F.col(spec.time)))
+    out = source.repartition(F.col(spec.key), F.col(BUCKET))
     if dedupe_on:
         out = out.dropDuplicates([spec.key, BUCKET, *dedupe_on])
+    # The first per-bucket summary is computed from the rows before the
+    # shuffle, so it is combined map-side and only summaries are shuffled.
+    # Copies removed by ``dedupe_on`` are identical rows, which change no
+    # first, last or last-known value.
+    out._series_source = source
     return out
 
 
+def materialize(df: DataFrame, spec: SeriesSpec, buckets: int | None = None) -> DataFrame:
+    """Store a series stage as a table bucketed by (key, bucket) before further
+    series operators use it.
+
+    Every series operator reads its input twice (rows and per-bucket summary);
+    without storing it, each read would recompute, and shuffle, the whole
+    upstream plan. Reading a bucketed table reports its hash partitioning, so
+    the windows, joins and aggregations on (key, bucket) that follow add no
+    shuffle of the rows (a checkpoint would lose the partitioning under
+    adaptive execution). The table lives in the shared job folder.
+    """
+    import uuid
+
+    from voltaframe.workspace import run_folder
+
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"voltaframe_stage_{uuid.uuid4().hex[:12]}"
+    (
+        df.write.format("parquet")
+        .bucketBy(n, spec.key, BUCKET)
+        .option("path", run_folder(spark, "series_stage"))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def _key_window(spec: SeriesSpec):
     return Window.partitionBy(spec.key).orderBy(BUCKET)
 
 
 def _summary_join(df: DataFrame, spec: SeriesSpec, aggs: list[Column], carries: list[Column]) -> DataFrame:
     """Aggregate per (key, bucket), window the summaries per key, join back."""
-    summary = df.groupBy(spec.key, BUCKET).agg(*aggs)
+    source = getattr(df, "_series_source", None)
+    if source is None:
+        source = df
+    summary = source.groupBy(spec.key, BUCKET).agg(*aggs)
     carry = summary.select(spec.key, BUCKET, *carries)
     return df.join(carry, [spec.key, BUCKET], "inner")
 
