@@ -14,18 +14,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def parse_utc_time(c) -> Column:
     """Parse a reading time string into a timestamp, NULL when it does not parse.
 
-    The zone offset is appended explicitly, so the instant is UTC whatever the
-    session time zone is. Impossible dates and times give NULL rather than an
-    error, even with ANSI mode on.
+    The accepted shape is checked first; the text is then cast with an
+    explicit 'Z', so the instant is UTC whatever the session time zone is, and
+    impossible dates and times give NULL rather than an error, even with ANSI
+    mode on.
     """
-    s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    normalised = F.concat(
-        F.regexp_replace(F.regexp_replace(s, "Z$", ""), "T", " "), F.lit(" +00:00")
-    )
-    parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] XXX"))
+    s = F.trim(_col(c), F.lit(_WHITE_SPACE))
+    parsed = F.concat(F.rtrim(s, F.lit("Z")), F.lit("Z")).try_cast("timestamp")
     return F.when(s.rlike(TIME_SHAPE), parsed)
 
 
