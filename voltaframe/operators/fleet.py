@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaframe.operators.readings import READINGS
-from voltaframe.operators.registry import load_registry, typed_registry
+from voltaframe.operators.registry import fits_broadcast, load_registry, typed_registry
 from voltaframe.operators.series import SeriesSpec
 
 
@@ -51,10 +51,13 @@ def pack_energy_remaining(latest: DataFrame, registry: DataFrame) -> DataFrame:
     return out.withColumn("energy_kwh", F.col("soc") / 100 * F.col("capacity_kwh"))
 
 
-def rollup_by_pack(filled: DataFrame, registry: DataFrame, broadcast: bool = True) -> DataFrame:
+def rollup_by_pack(filled: DataFrame, registry: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Readings, vehicles and mean temperature by chemistry and form factor,
-    with subtotals per chemistry and a grand total (``rollup``)."""
+    with subtotals per chemistry and a grand total (``rollup``). The registry
+    is broadcast when it passes the size check."""
     reg = load_registry(registry).select("vehicle_id", "battery_type", "form_factor")
+    if broadcast is None:
+        broadcast = fits_broadcast(reg)
     joined = filled.select("vehicle_id", "battery_temp_celsius").join(
         F.broadcast(reg) if broadcast else reg, "vehicle_id"
     )

@@ -28,6 +28,7 @@ def global_rank(df: DataFrame, value: str, partitions: int | None = None) -> Dat
         F.sum("_s").over(everything).alias("_total"),
     )
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(F.col(value).desc())))
+    # One row per range partition: a fixed, small size, safe to broadcast.
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn("rank", (F.col("_local") + F.col("_offset")).cast("int")).drop("_pid", "_local", "_offset")
 

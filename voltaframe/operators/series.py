@@ -106,6 +106,21 @@ def materialize(df: DataFrame, spec: SeriesSpec, buckets: int | None = None) ->
     return spark.table(name)
 
 
+def size_buckets(df: DataFrame, spec: SeriesSpec, target_rows: int = 2_000_000) -> SeriesSpec:
+    """A spec whose bucket width keeps the busiest (key, bucket) near
+    ``target_rows`` rows, from one mergeable count per (key, hour).
+
+    Results do not depend on the width, so this only tunes the plan: dense
+    keys get narrower buckets (down to one second), sparse data wider ones (up
+    to one day, which keeps the per-key summary small).
+    """
+    hour = F.floor(F.unix_seconds(F.col(spec.time)) / 3600)
+    top = df.groupBy(spec.key, hour.alias("_h")).count().agg(F.max("count")).first()[0] or 1
+    width = int(3600 * target_rows / top)
+    width = max(1, min(86_400, width))
+    return SeriesSpec(spec.key, spec.time, spec.tiebreak, width)
+
+
 def _key_window(spec: SeriesSpec):
     return Window.partitionBy(spec.key).orderBy(BUCKET)
 

@@ -1,8 +1,9 @@
 """Where jobs write their tables: a shared folder named by the session.
 
-Jobs that write (tables, checkpoints, quarantines) place their output under the
-folder in ``spark.checkpoint.dir``, which on a cluster is shared storage that
-survives the loss of any executor. Each run gets its own sub-folder.
+Jobs that write (tables, stored stages, quarantines, stream state) place their
+output under the folder in ``spark.checkpoint.dir``, which on a cluster is
+shared storage that survives the loss of any executor. Each run gets its own
+sub-folder.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """``spark.checkpoint.dir``, else the context's checkpoint folder, else a
+    folder under the session's table storage (``spark.sql.warehouse.dir``)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/voltaframe-jobs"
     return root.rstrip("/")
 
 
