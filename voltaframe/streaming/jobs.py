@@ -23,21 +23,34 @@ def _valid(df: DataFrame) -> DataFrame:
 
 
 class Watermark:
-    """Tracks the latest event time per micro-batch under ``base``."""
+    """Tracks the latest event time per micro-batch under ``base``.
+
+    Each micro-batch stores its own latest event time, so the watermark can be
+    rebuilt after a restart; between consecutive micro-batches the running
+    value is also kept in memory on the driver, which saves re-reading it.
+    """
 
     def __init__(self, spark: SparkSession, base: str, delay_s: int = DELAY_S):
         self.spark, self.base, self.delay_s = spark, f"{base}/marks", delay_s
+        self._known_epoch = None
+        self._latest = None
 
     def before(self, epoch: int):
-        """Watermark of micro-batch ``epoch`` (None for the first batches)."""
+        """Latest event time of micro-batches before ``epoch`` (None if none)."""
+        if self._known_epoch == epoch - 1:
+            return self._latest
         marks = read_before(self.spark, self.base, epoch)
-        if marks is None:
-            return None
-        top = marks.agg(F.max("max_event_time")).first()[0]
-        return None if top is None else top
+        top = None if marks is None else marks.agg(F.max("max_event_time")).first()[0]
+        self._known_epoch, self._latest = epoch - 1, top
+        return top
 
     def record(self, timed: DataFrame, epoch: int) -> None:
-        write_epoch(timed.agg(F.max("event_time").alias("max_event_time")), self.base, epoch)
+        latest_before = self.before(epoch)
+        top = timed.agg(F.max("event_time")).first()[0]
+        mark = self.spark.createDataFrame([(top,)], "max_event_time timestamp")
+        write_epoch(mark, self.base, epoch)
+        candidates = [t for t in (latest_before, top) if t is not None]
+        self._known_epoch, self._latest = epoch, (max(candidates) if candidates else None)
 
     def column(self, latest):
         if latest is None:
@@ -132,8 +145,9 @@ class WindowedStatusCounts(StreamJob):
 
 class Dedupe(StreamJob):
     """Timely rows, each (source_file, record_index) emitted the first time it
-    arrives. Emitted keys are stored bucketed by file, and a batch reads only
-    the buckets of its own files."""
+    arrives. Emitted rows are stored sorted by a hash bucket of their file, and
+    a batch reads only the buckets of its own files (pruned by the Parquet
+    column statistics)."""
 
     BUCKETS = 64
 
@@ -147,7 +161,8 @@ class Dedupe(StreamJob):
             buckets = [r[0] for r in first.select("file_bucket").distinct().collect()]
             keys = seen.filter(F.col("file_bucket").isin(buckets)).select("source_file", "record_index")
             first = first.join(keys, ["source_file", "record_index"], "left_anti")
-        write_epoch(first.select(*RAW_COLUMNS, "file_bucket"), f"{self.base}/emitted", epoch, ["file_bucket"])
+        out = first.select(*RAW_COLUMNS, "file_bucket").sortWithinPartitions("file_bucket")
+        write_epoch(out, f"{self.base}/emitted", epoch)
         self.finish(marked, epoch)
         batch.unpersist()
 
