@@ -15,7 +15,8 @@ from voltaframe.operators.series import _T
 from voltaframe.sources.tables import read_table
 from voltaframe.workspace import pin_utc
 
-DAILY_FIELDS = [_T, "speed_kmh", "battery_voltage", "battery_current", "vehicle_status"]
+# The pair integrals need only the next reading's time and speed.
+DAILY_FIELDS = [_T, "speed_kmh"]
 
 
 def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,25 +78,15 @@ def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per vehicle and UTC day of filled readings, joining the daily
-    integrals (all pre-aggregated to vehicle-day rows) and the day's count of
+    """One row per vehicle and UTC day of filled readings: the daily integrals
+    from one aggregation over the paired readings, and the day's count of
     records dropped by validation."""
     raw = _raw(spark, data_dir)
-    f = filled_stage(spark, data_dir)
-    paired = daily.with_next(f, DAILY_FIELDS)
+    paired = daily.with_next(filled_stage(spark, data_dir), DAILY_FIELDS)
     key = ["vehicle_id", "reading_date"]
-    base = f.groupBy("vehicle_id", F.to_date("event_time").alias("reading_date")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("battery_temp_celsius").alias("max_temp"),
-        F.min("battery_soc_percent").alias("min_soc"),
-    )
-    dist = daily.distance_daily(paired).select(*key, "distance_km")
-    energy = daily.energy_daily(paired).select(*key, "charged_kwh", "discharged_kwh")
-    driving = (
-        daily.status_time(paired)
-        .filter(F.col("vehicle_status") == "driving")
-        .select(*key, F.col("seconds").alias("driving_s"))
-    )
+    report = daily.daily_report(paired)
+    # Copies are identical rows, so filtering before de-duplication gives the
+    # same rows while only the dropped ones are shuffled.
     dropped = (
         quality.distinct_records(quality.quarantine(raw))
         .select("vehicle_id", F.to_date(parse_utc_time("timestamp")).alias("reading_date"))
@@ -103,16 +94,9 @@ def vehicle_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("dropped_rows"))
     )
-    out = base.join(dist, key, "left").join(energy, key, "left").join(driving, key, "left").join(dropped, key, "left")
+    out = report.join(dropped, key, "left")
     return out.select(
-        *key,
-        "readings",
-        F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"),
-        F.coalesce("charged_kwh", F.lit(0.0)).alias("charged_kwh"),
-        F.coalesce("discharged_kwh", F.lit(0.0)).alias("discharged_kwh"),
-        F.coalesce("driving_s", F.lit(0)).cast("long").alias("driving_s"),
-        "max_temp",
-        "min_soc",
+        *key, "readings", "distance_km", "charged_kwh", "discharged_kwh", "driving_s", "max_temp", "min_soc",
         F.coalesce("dropped_rows", F.lit(0)).cast("long").alias("dropped_rows"),
     )
 

@@ -1,7 +1,7 @@
 """SQL statements of what the analytics jobs return, over the filled readings,
 for checking the Spark jobs with DuckDB. Whole-series windows, no bucketing."""
 
-from voltaframe.jobs.readings_sql import FILLED_CTE, SERIES_ROWS
+from voltaframe.jobs.readings_sql import FILLED_CTE, SERIES_ROWS, VALID_ROW
 
 W = "(PARTITION BY vehicle_id ORDER BY timestamp, source_file, record_index)"
 _RUNNING = "(PARTITION BY vehicle_id ORDER BY timestamp, source_file, record_index ROWS UNBOUNDED PRECEDING)"
@@ -229,3 +229,39 @@ rg AS (SELECT *, CAST(ceil(unix_timestamp / 10) * 10 AS BIGINT) AS g0,
        FROM nx)
 SELECT vehicle_id, to_timestamp(g)::TIMESTAMP AS grid_time, speed_kmh, battery_soc_percent, vehicle_status, g - unix_timestamp AS age_s
 FROM rg, generate_series(g0, g1, 10) AS gs(g) WHERE g1 >= g0"""
+
+_DAILY = _PAIRS + """,
+dist AS (SELECT vehicle_id, reading_date, sum(dt / 3600 * (speed_kmh + s2) / 2) AS distance_km FROM p
+         WHERE dt > 0 AND dt <= 60 AND speed_kmh IS NOT NULL AND s2 IS NOT NULL GROUP BY ALL),
+en AS (SELECT vehicle_id, reading_date,
+              coalesce(sum(battery_voltage * battery_current * dt / 3600000) FILTER (WHERE battery_voltage * battery_current * dt > 0), 0) AS charged_kwh,
+              coalesce(-sum(battery_voltage * battery_current * dt / 3600000) FILTER (WHERE battery_voltage * battery_current * dt < 0), 0) AS discharged_kwh
+       FROM p WHERE dt > 0 AND dt <= 60 AND battery_voltage IS NOT NULL AND battery_current IS NOT NULL GROUP BY ALL),
+drv AS (SELECT vehicle_id, reading_date, sum(coalesce(least(dt, 60), 0)) AS driving_s FROM p
+        WHERE vehicle_status = 'driving' GROUP BY ALL),
+base AS (SELECT vehicle_id, reading_date, count(*) AS readings, max(battery_temp_celsius) AS max_temp,
+                min(battery_soc_percent) AS min_soc FROM p GROUP BY ALL),
+raw_parsed AS (
+  SELECT DISTINCT ON (source_file, record_index) vehicle_id, source_file, record_index,
+    CAST(CASE WHEN regexp_full_match(regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g'),
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?Z?')
+         THEN try_strptime(replace(regexp_replace(regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g'), 'Z$', ''), 'T', ' '),
+                           ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS DATE) AS reading_date
+  FROM telemetry_raw WHERE NOT (""" + VALID_ROW + """) ORDER BY source_file, record_index),
+dropped AS (SELECT vehicle_id, reading_date, count(*) AS dropped_rows FROM raw_parsed
+            WHERE vehicle_id IS NOT NULL AND reading_date IS NOT NULL GROUP BY ALL),
+report AS (
+  SELECT b.vehicle_id, b.reading_date, b.readings, coalesce(dist.distance_km, 0) AS distance_km,
+         coalesce(en.charged_kwh, 0) AS charged_kwh, coalesce(en.discharged_kwh, 0) AS discharged_kwh,
+         CAST(coalesce(drv.driving_s, 0) AS BIGINT) AS driving_s, b.max_temp, b.min_soc,
+         coalesce(dropped.dropped_rows, 0) AS dropped_rows
+  FROM base b LEFT JOIN dist USING (vehicle_id, reading_date) LEFT JOIN en USING (vehicle_id, reading_date)
+  LEFT JOIN drv USING (vehicle_id, reading_date) LEFT JOIN dropped USING (vehicle_id, reading_date))"""
+
+VEHICLE_DAILY_REPORT = _DAILY + "\nSELECT * FROM report"
+
+FLEET_DAILY_KPIS = _DAILY + """
+SELECT reading_date, count(*) AS active_vehicles, sum(readings) AS readings, sum(distance_km) AS distance_km,
+       sum(charged_kwh) AS charged_kwh, sum(discharged_kwh) AS discharged_kwh, sum(dropped_rows) AS dropped_rows,
+       sum(dropped_rows) / (sum(readings) + sum(dropped_rows)) AS drop_share
+FROM report GROUP BY reading_date"""
