@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltaframe.operators.registry import fits_broadcast
+
 USAGE_FEATURES = ["share_driving", "share_charging", "share_parking", "mean_speed", "mean_temp"]
 
 
@@ -133,6 +135,10 @@ def anomaly_scores(rows: DataFrame, registry: DataFrame, threshold: float = 4.0)
     nominal = registry.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.max("nominal_voltage").alias("_nominal")
     )
+    # One row per vehicle each: broadcast after the size check, so the readings
+    # of a busy vehicle are not shuffled into one task.
+    stats = F.broadcast(stats) if fits_broadcast(stats) else stats
+    nominal = F.broadcast(nominal) if fits_broadcast(nominal) else nominal
     joined = rows.join(stats, "vehicle_id").join(nominal, "vehicle_id", "left")
     zs = {c: F.when(F.col(f"_s_{c}") > 0, F.abs(F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")) for c in ANOMALY_SIGNALS}
     scored = joined.withColumns({f"_z_{c}": z for c, z in zs.items()})

@@ -9,6 +9,7 @@ from voltaframe.contract import RAW_COLUMNS, VEHICLE_CONTRACT
 from voltaframe.functions.quality import valid_row
 from voltaframe.functions.status import operating_state
 from voltaframe.functions.time import parse_utc_time
+from voltaframe.operators.registry import fits_broadcast
 from voltaframe.streaming.epochs import EPOCH, read_at, read_before, read_epochs, write_epoch
 
 DELAY_S = 600
@@ -301,7 +302,9 @@ class LowSocAlerts(StreamJob):
         w = Window.partitionBy("vehicle_id").orderBy("event_time", "source_file", "record_index")
         ordered = rows.withColumn("_prev", F.lag("battery_soc_percent").over(w))
         if prev is not None:
-            ordered = ordered.join(prev.select("vehicle_id", F.col("soc").alias("_state")), "vehicle_id", "left")
+            state = prev.select("vehicle_id", F.col("soc").alias("_state"))
+            state = F.broadcast(state) if fits_broadcast(state) else state
+            ordered = ordered.join(state, "vehicle_id", "left")
         else:
             ordered = ordered.withColumn("_state", F.lit(None).cast("double"))
         before = F.when(F.row_number().over(w) == 1, F.col("_state")).otherwise(F.col("_prev"))
