@@ -342,6 +342,3 @@ def with_runs(
     out = out.withColumn(run, F.when(F.col("__m"), F.coalesce(inside, F.col("__hin_s"))))
     return out.drop("__m", "__p", "__s", "__hin_s")
 
-
-def internal_columns() -> list[str]:
-    return [BUCKET, _T]
