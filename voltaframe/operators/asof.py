@@ -26,7 +26,7 @@ def last_before(
     event_time: str,
     reading_fields: Sequence[str],
     reading_order: Sequence[str],
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """For each event row, the fields of the last reading (in time, then
     ``reading_order``) of the same key with time at or before the event time,

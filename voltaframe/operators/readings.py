@@ -19,8 +19,10 @@ from voltaframe.operators import series
 from voltaframe.operators.quality import validate
 from voltaframe.operators.series import SeriesSpec
 
-# Series order: parsed time, then file, then position in the file.
-READINGS = SeriesSpec(key="vehicle_id", time="event_time", tiebreak=("source_file", "record_index"))
+# Series order: parsed time, then file, then position in the file. The bucket
+# width is sized from the data, so the busiest vehicle's buckets stay bounded.
+READINGS = SeriesSpec(key="vehicle_id", time="event_time", tiebreak=("source_file", "record_index"),
+                      bucket_seconds=None)
 
 
 def with_event_time(raw: DataFrame, column: str = "timestamp") -> DataFrame:

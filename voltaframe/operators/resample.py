@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from voltaframe.operators import series
 from voltaframe.operators.readings import READINGS
-from voltaframe.operators.series import _T, BUCKET, SeriesSpec
+from voltaframe.operators.series import _T, SeriesSpec
 
 
 def rolling_mean(filled: DataFrame, column: str, seconds: int, spec: SeriesSpec = READINGS) -> DataFrame:
     """Mean and count of non-NULL ``column`` over the preceding ``seconds``
     (rows of equal second included), per vehicle.
 
-    The frame reaches back into the previous time bucket, so the rows of the
-    last ``seconds`` of each bucket are copied into the next bucket as context
-    (a small share of rows when the bucket is much wider than the frame), and
-    the range window runs per (vehicle, bucket).
+    Rows are bucketed by time (buckets much wider than the frame) and the
+    range window runs per (vehicle, bucket); the rows of the last ``seconds``
+    of each bucket are copied into the next bucket as context, so every frame
+    is complete while no vehicle's rows meet in one task.
     """
-    if seconds >= spec.bucket_seconds:
-        raise ValueError("rolling frame must be shorter than the series bucket")
-    base = filled.select(spec.key, BUCKET, _T, "source_file", "record_index", column)
+    width = max(3600, 8 * seconds)
+    rb = F.floor(F.col(_T) / width)
+    base = filled.select(spec.key, _T, "source_file", "record_index", column).withColumn("_rb", rb)
     own = base.withColumn("_own", F.lit(True))
-    edge = F.col(_T) - F.col(BUCKET) * spec.bucket_seconds >= spec.bucket_seconds - seconds
-    context = base.filter(edge).withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_own", F.lit(False))
+    edge = F.col(_T) - F.col("_rb") * width >= width - seconds
+    context = base.filter(edge).withColumn("_rb", F.col("_rb") + 1).withColumn("_own", F.lit(False))
     both = own.unionByName(context)
-    w = Window.partitionBy(spec.key, BUCKET).orderBy(F.col(_T)).rangeBetween(-seconds, 0)
+    w = Window.partitionBy(spec.key, "_rb").orderBy(F.col(_T)).rangeBetween(-seconds, 0)
     out = both.select(
         "*",
         F.avg(column).over(w).alias("_mean"),
         F.count(column).over(w).alias("_count"),
     ).filter(F.col("_own"))
-    return out
+    return out.drop("_rb")
 
 
 def soc_rate(filled: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:

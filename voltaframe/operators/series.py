@@ -33,12 +33,13 @@ class SeriesSpec:
     ``time`` must be a timestamp column; rows with equal time are ordered by the
     ``tiebreak`` columns (NULL first). ``bucket_seconds`` sets the width of the
     time buckets a key's rows are split into; it changes the plan, not results.
+    ``None`` sizes it from the data (see :func:`size_buckets`).
     """
 
     key: str = "vehicle_id"
     time: str = "timestamp"
     tiebreak: tuple[str, ...] = ("source_file", "record_index")
-    bucket_seconds: int = 3600
+    bucket_seconds: int | None = 3600
 
     @property
     def order_names(self) -> list[str]:
@@ -65,8 +66,9 @@ def prepare(df: DataFrame, spec: SeriesSpec, dedupe_on: Sequence[str] | None = N
     ``dedupe_on`` drops rows equal in those columns; it runs inside the same
     partitioning because copies share key and time, so it costs no shuffle.
     """
+    width = spec.bucket_seconds or size_buckets(df, spec).bucket_seconds
     micros = F.unix_micros(F.col(spec.time))
-    source = df.withColumn(BUCKET, F.floor(micros / F.lit(spec.bucket_seconds * 1_000_000)))
+    source = df.withColumn(BUCKET, F.floor(micros / F.lit(width * 1_000_000)))
     source = source.withColumn(_T, F.unix_seconds(F.col(spec.time)))
     out = source.repartition(F.col(spec.key), F.col(BUCKET))
     if dedupe_on:
