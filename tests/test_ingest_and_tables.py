@@ -130,3 +130,17 @@ def test_incremental_merge_equals_rebuild(spark, data_root):
     merged = ingest.incremental_clean_merge(spark, folder)
     rebuilt = ingest.ingest_then_clean(spark, folder)
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, rebuilt.collect()))
+
+
+def test_clean_overwrite_is_repeatable(spark, data_root):
+    from voltaframe.plans.clean import write_clean
+
+    folder = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{folder}/telemetry_raw.parquet")
+    reg = spark.read.parquet(f"{folder}/vehicle_registry.parquet")
+    base = tempfile.mkdtemp(prefix="clean-test-")
+    first = sorted(map(repr, write_clean(spark, raw, reg, f"{base}/cleaned", f"{base}/q").collect()))
+    second = sorted(map(repr, write_clean(spark, raw, reg, f"{base}/cleaned", f"{base}/q").collect()))
+    assert first == second and len(first) > 0
+    bad_time = spark.read.parquet(f"{base}/q")
+    assert bad_time.count() > 0
