@@ -180,14 +180,14 @@ def regular_grid_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.regular_grid_hold(filled_stage(spark, data_dir))
 
 
-def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     return read_table(spark, data_dir, "health_checks")
 
 
 def soc_at_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     f = filled_stage(spark, data_dir)
-    checks = _checks(spark, data_dir).select("check_id", "vehicle_id", "checked_at")
+    checks = _health_checks(spark, data_dir).select("check_id", "vehicle_id", "checked_at")
     out = last_before(
         f, checks, "vehicle_id", "event_time", "checked_at",
         ["battery_soc_percent", "battery_voltage", "battery_temp_celsius"],
@@ -204,11 +204,11 @@ def soc_at_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_check_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.health_features(filled(spark, data_dir), _checks(spark, data_dir))
+    return fleet.health_features(filled(spark, data_dir), _health_checks(spark, data_dir))
 
 
 def health_trend_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.health_trend(_checks(spark, data_dir))
+    return fleet.health_trend(_health_checks(spark, data_dir))
 
 
 def voltage_soc_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

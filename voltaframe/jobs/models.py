@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaframe.jobs.analytics import _checks
+from voltaframe.jobs.analytics import _health_checks
 from voltaframe.jobs.readings import _raw, filled
 from voltaframe.operators import fleet, models, readings
 from voltaframe.sources.tables import read_table
@@ -30,7 +30,7 @@ def cluster_usage_profiles(spark: SparkSession, data_dir: str, k: int = 4) -> Da
 
 
 def predict_state_of_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = fleet.health_features(filled(spark, data_dir), _checks(spark, data_dir))
+    feats = fleet.health_features(filled(spark, data_dir), _health_checks(spark, data_dir))
     target = run_folder(spark, "predict_state_of_health")
     feats.write.mode("overwrite").parquet(target)
     scored = models.predict_soh(spark.read.parquet(target))
