@@ -16,6 +16,8 @@ _MASK = (1 << 64) - 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Every ASCII character but letters and digits; splits words from their punctuation.
+PUNCTUATION_AND_SPACE = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,11 +66,15 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """One array of word hashes per text, in text order; empty for no words."""
+def word_hashes(texts: Iterable[str | None], breaks: np.ndarray = _SPACE) -> Iterator[np.ndarray]:
+    """One array of word hashes per text, in text order; empty for no words.
+
+    ``breaks`` says for each of the 256 byte values whether it separates words;
+    the space must be one of them.
+    """
     for chunk in _chunks(texts):
         data = np.frombuffer(b" " + b" ".join(chunk) + b" ", dtype=np.uint8)
-        space = _SPACE[data]
+        space = breaks[data]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
         up, down = _POWERS.upto(len(data))
