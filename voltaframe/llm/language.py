@@ -15,7 +15,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.llm.labelled import fold, is_fold
@@ -98,11 +98,11 @@ def learn_languages(docs: DataFrame) -> LanguageCodes:
     return LanguageCodes(languages, words, odds.T.copy(), apart / apart.mean())
 
 
-def identify_language(docs: DataFrame, model: LanguageCodes) -> DataFrame:
-    """``docs`` with a struct ``language`` of ``lang_pred``, ``score`` and ``ambiguous``.
+def language_of(text: Column, model: LanguageCodes) -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``ambiguous`` for each whole text.
 
     A null text, a text without any letter, or a model that has seen no language
-    gives ``und`` with score 0. A column named ``language`` is replaced.
+    gives ``und`` with score 0.
     """
 
     def identify(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -119,7 +119,7 @@ def identify_language(docs: DataFrame, model: LanguageCodes) -> DataFrame:
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
 
     kind = "lang_pred string, score double, ambiguous boolean"
-    return docs.withColumn("language", F.pandas_udf(identify, kind)(F.col("text")))
+    return F.pandas_udf(identify, kind)(text)
 
 
 def training_part(docs: DataFrame) -> DataFrame:
@@ -130,5 +130,6 @@ def training_part(docs: DataFrame) -> DataFrame:
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred, score, ambiguous."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    found = identify_language(docs.drop("lang"), learn_languages(training_part(docs)))
+    model = learn_languages(training_part(docs))
+    found = docs.select("doc_id", language_of(F.col("text"), model).alias("language"))
     return found.select("doc_id", is_fold(F.col("doc_id"), 3, 1).alias("held_out"), "language.*")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.llm.labelled import is_fold, training_rows
@@ -150,12 +150,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> LineField:
     return fit_line_field([(np.frombuffer(f, dtype=np.float32).reshape(-1, N_FEATURES), y) for f, y in rows])
 
 
-def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
-    """``docs`` with ``quality_score`` (0 to 1) from the whole text of each row.
-
-    Null and empty texts are scored as one empty line; repeated rows score alike.
-    A column of that name in ``docs`` is replaced.
-    """
+def quality_score(text: Column, field: LineField) -> Column:
+    """Quality (0 to 1) of each whole text; null and empty ones are scored as one empty line."""
 
     def score(texts: pd.Series) -> pd.Series:
         found = []
@@ -171,16 +167,17 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     def batches(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield from map(score, series)
 
-    return docs.withColumn("quality_score", F.pandas_udf(batches, "double")(F.col("text")))
+    return F.pandas_udf(batches, "double")(text)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score, predicted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     field = learn_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, field).select(
+    scored = docs.select("doc_id", quality_score(F.col("text"), field).alias("score"))
+    return scored.select(
         "doc_id",
         is_fold(F.col("doc_id"), 5, 0).alias("held_out"),
-        F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"),
+        "score",
+        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
     )

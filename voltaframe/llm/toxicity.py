@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaframe.llm.labelled import is_fold, training_rows
@@ -79,12 +79,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> SparseWeights:
     return fit_ftrl([(np.frombuffer(f, dtype=np.uint32), y) for f, y in rows])
 
 
-def score_toxicity(docs: DataFrame, model: SparseWeights) -> DataFrame:
-    """``docs`` with ``toxicity_score`` (0 to 1) from the whole text of each row.
-
-    Null and empty texts get the score of a text without known words. A column
-    of that name in ``docs`` is replaced.
-    """
+def toxicity_score(text: Column, model: SparseWeights) -> Column:
+    """Toxicity (0 to 1) of each whole text; null and empty ones get the score of
+    a text without known words."""
 
     def score(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights = model.dense()
@@ -93,16 +90,17 @@ def score_toxicity(docs: DataFrame, model: SparseWeights) -> DataFrame:
             total = np.clip(np.array(sums, dtype=float) + model.bias, -30, 30)
             yield pd.Series(1 / (1 + np.exp(-total)))
 
-    return docs.withColumn("toxicity_score", F.pandas_udf(score, "double")(F.col("text")))
+    return F.pandas_udf(score, "double")(text)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).select(
+    scored = docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score"))
+    return scored.select(
         "doc_id",
         is_fold(F.col("doc_id"), 5, 0).alias("held_out"),
-        F.col("toxicity_score").alias("score"),
-        (F.col("toxicity_score") >= 0.5).cast("int").alias("predicted"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
