@@ -10,9 +10,12 @@ from voltaframe.contract import Contract, Field
 
 def in_bounds(f: Field) -> Column:
     """True when the value is NULL or inside the inclusive bounds; NaN and
-    infinities outside finite bounds fail."""
+    infinities outside finite bounds fail.
+
+    NaN sorts above every number, so an upper bound rejects it without a test of
+    its own, which would keep the bounds from reaching the scan."""
     c = F.col(f.name)
-    ok = ~F.isnan(c)
+    ok = ~F.isnan(c) if f.max is None else F.lit(True)
     if f.min is not None:
         ok = ok & (c >= F.lit(f.min))
     if f.max is not None:

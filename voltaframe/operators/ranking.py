@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaframe.workspace import run_folder
+
 
 def global_rank(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
     """Competition rank by ``value`` descending (1 + rows strictly larger),
@@ -15,10 +17,15 @@ def global_rank(df: DataFrame, value: str, partitions: int | None = None) -> Dat
     Rows are range-partitioned on the value, so equal values share a partition
     and partitions hold consecutive value ranges. Each partition ranks locally;
     the offset of a partition is the row count of all partitions holding larger
-    values, computed from one small row per partition.
+    values, computed from one small row per partition. The partitioned rows are
+    stored once and read by both steps: boundaries are sampled, so partitioning
+    twice could put a value in different partitions.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, F.col(value).desc()).withColumn("_pid", F.spark_partition_id())
+    folder = run_folder(df.sparkSession, "ranges")
+    ranged.write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

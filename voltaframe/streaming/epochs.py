@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def read_epochs(spark: SparkSession, base: str) -> DataFrame | None:
         raise
 
 
+def last_epoch(written: DataFrame) -> int:
+    """Newest epoch folder among those read, also when it holds no rows."""
+    return max(int(re.search(rf"/{EPOCH}=(\d+)/", file)[1]) for file in written.inputFiles())
+
+
 def read_before(spark: SparkSession, base: str, epoch: int) -> DataFrame | None:
     df = read_epochs(spark, base)
     return None if df is None else df.filter(F.col(EPOCH) < epoch)

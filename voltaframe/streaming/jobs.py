@@ -10,7 +10,7 @@ from voltaframe.functions.quality import valid_row
 from voltaframe.functions.status import operating_state
 from voltaframe.functions.time import parse_utc_time
 from voltaframe.operators.registry import fits_broadcast
-from voltaframe.streaming.epochs import EPOCH, read_at, read_before, read_epochs, write_epoch
+from voltaframe.streaming.epochs import EPOCH, last_epoch, read_at, read_before, read_epochs, write_epoch
 
 DELAY_S = 600
 
@@ -258,8 +258,7 @@ class DriveSessions(StreamJob):
         closed = read_epochs(self.spark, f"{self.base}/closed").drop(EPOCH)
         if flush:
             opened = read_epochs(self.spark, f"{self.base}/open")
-            top = opened.agg(F.max(EPOCH)).first()[0]
-            closed = closed.unionByName(opened.filter(F.col(EPOCH) == top).drop(EPOCH))
+            closed = closed.unionByName(opened.filter(F.col(EPOCH) == last_epoch(opened)).drop(EPOCH))
         return closed.select(
             "vehicle_id", F.col("first_time").alias("session_start"),
             (F.col("last_time") + F.expr(f"INTERVAL {self.gap_s} SECONDS")).alias("session_end"),
