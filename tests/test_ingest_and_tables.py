@@ -16,6 +16,11 @@ def _paths(base):
     return ingest_plan.IngestPaths(f"{base}/raw", f"{base}/log", f"{base}/quarantine", f"{base}/checkpoint")
 
 
+def _values(frame):
+    """Rows in a fixed order; adding zero makes a negative zero equal to zero."""
+    return sorted(repr([v + 0.0 if isinstance(v, float) else v for v in row]) for row in frame.collect())
+
+
 def _write_landing(folder, name, records, raw_text=None):
     import os
 
@@ -77,11 +82,19 @@ def test_corrupt_detection(spark):
             ("object", '{"vehicle_id": "V"}'),
             ("trailing", '[{"vehicle_id": "V"}] x'),
             ("nan", '[{"speed_kmh": NaN, "latitude": -Infinity}]'),
+            ("second array", '[{"vehicle_id": "V"}] [{"vehicle_id": "W"}]'),
+            ("text before bracket", '[{"vehicle_id": "V"}] x ]'),
+            ("null record", "[null]"),
+            ("types", '[{"vehicle_id": 12, "timestamp": true, "speed_kmh": "NaN", "latitude": 7}]'),
+            ("empty", "[]"),
+            ("no text", None),
         ],
         landing.PAYLOAD_SCHEMA,
     )
     bad = sorted(r.file_path for r in landing.corrupt_payloads(df).collect())
-    assert bad == ["object", "short", "trailing"]
+    assert bad == ["no text", "null record", "object", "second array", "short", "text before bracket", "trailing"]
+    drift = {(r.field_name, r.issue): r.records for r in landing.schema_drift(df.filter("file_path = 'types'")).collect()}
+    assert {k[0] for k in drift if k[1] == "wrong_type"} == {"vehicle_id", "timestamp", "speed_kmh"}
     rows = {r.source_file: r for r in landing.scan_payloads(df).collect()}
     assert rows["ok"].speed_kmh is None and rows["ok"].vehicle_id == "V"
     assert rows["nan"].speed_kmh != rows["nan"].speed_kmh and rows["nan"].latitude == float("-inf")
@@ -102,6 +115,11 @@ def test_export_round_trip(spark, data_root):
     for r in summary.collect():
         assert r.files >= -(-r.rows // 50)
 
+    paths = _paths(tempfile.mkdtemp(prefix="export-test-"))
+    ingest_plan.run_ingest(spark, landing.landing_file_stream(spark, target), paths, layout="lines")
+    again = ingest_plan.appended_rows(spark, paths).select(*RAW_COLUMNS[:9])
+    assert _values(again) == _values(raw.select(*RAW_COLUMNS[:9]))
+
 
 def test_merge_state_is_idempotent(spark):
     import datetime as dt

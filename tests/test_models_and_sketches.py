@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from voltaframe.jobs import analytics, models
+from voltaframe.operators.sampling import stratified_sample
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,14 @@ def test_active_vehicles_estimate(spark, folder):
         assert r.active_vehicles == e if e <= 100 else abs(r.active_vehicles - e) <= 0.05 * e
 
 
+def test_sample_keeps_keys_without_rows_under_the_cutoff(spark):
+    rows = spark.range(500).selectExpr("id % 5 AS key", "id")
+    usual = stratified_sample(rows, "key", 0.1, "7", ["id"])
+    none_under = stratified_sample(rows, "key", 0.1, "7", ["id"], margin_sd=-1000.0)
+    assert sorted(map(tuple, none_under.select("key", "id").collect())) == sorted(map(tuple, usual.select("key", "id").collect()))
+    assert {r["key"]: r["count"] for r in none_under.groupBy("key").count().collect()} == dict.fromkeys(range(5), 10)
+
+
 def test_sample_sizes_and_repeatability(spark, folder):
     from voltaframe.jobs.readings import neighbor_readings
 

@@ -55,21 +55,20 @@ def _nearest(centres: list[list[float]], cols: Sequence[str]) -> Column:
     return out
 
 
-def kmeans(points: DataFrame, cols: Sequence[str], k: int, order_by: str, max_iter: int = 200) -> DataFrame:
+def kmeans(points: DataFrame, cols: Sequence[str], k: int, order_by: str) -> DataFrame:
     """Lloyd's k-means with the first ``k`` points by ``order_by`` as initial
     centres, iterated until assignments stop changing. Each iteration is one
     distributed aggregation; only the k centres travel to the driver. An empty
     cluster keeps its centre. ``points`` should be stored (not recomputed)."""
     first = points.orderBy(order_by).limit(k).select(*cols).collect()
     centres = [[float(r[c]) for c in cols] for r in first]
-    for _ in range(max_iter):
+    changed = True
+    while changed:
         assigned = points.withColumn("_c", _nearest(centres, cols))
         means = {r["_c"]: r for r in assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
         updated = [[float(means[i][c]) for c in cols] if i in means else centres[i] for i in range(len(centres))]
-        changed = points.filter(_nearest(centres, cols) != _nearest(updated, cols)).limit(1).count()
+        changed = points.filter(_nearest(centres, cols) != _nearest(updated, cols)).limit(1).count() > 0
         centres = updated
-        if changed == 0:
-            break
     return points.withColumn("cluster", _nearest(centres, cols).cast("int"))
 
 

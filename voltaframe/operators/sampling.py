@@ -32,7 +32,8 @@ def stratified_sample(
     # key are not shuffled to one task for this join.
     joined = drawn.join(F.broadcast(sizes) if fits_broadcast(sizes) else sizes, key)
     under = joined.filter(F.col("_u") <= F.col("_cut"))
-    short = under.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).join(sizes, key).filter(F.col("_c") < F.col("_k"))
+    found = under.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    short = sizes.join(found, key, "left").filter(F.coalesce("_c", F.lit(0)) < F.col("_k"))
     fallback = joined.join(short.select(key), key, "left_semi")
     candidates = under.join(short.select(key), key, "left_anti").unionByName(fallback)
     w = Window.partitionBy(key).orderBy("_u", *identity)
