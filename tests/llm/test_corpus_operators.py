@@ -6,6 +6,7 @@ All texts, labels and addresses here are made up for the tests.
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -158,6 +159,28 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert decontamination.find_leaks(docs, tests.where("false")).count() == 0
 
 
+def test_every_pattern_of_changed_words_leaves_a_seed_whole():
+    least, most = decontamination.LEAST_WORDS, decontamination.STRETCH
+    for n in range(least, most + 1):
+        changes = n - -(-n * decontamination.MIN_EQUAL // most)
+        for changed in combinations(range(n), changes):
+            places = [{at + k for k in seed} for seed in decontamination.SEEDS for at in range(n - seed[-1])]
+            assert any(p.isdisjoint(changed) for p in places), (n, changed)
+
+
+def test_leaks_are_found_at_odd_and_even_words(spark):
+    item = words(13, 77)
+    short = words(8, 78)
+    rows = []
+    for i, changed in enumerate(combinations(range(13), 3)):
+        copy = [f"other{k}" if k in changed else w for k, w in enumerate(item)]
+        rows.append((i, " ".join([*words(i % 2 + 4, i), *copy, *words(9, 900 + i)])))
+    rows += [(1000 + n, " ".join([*words(n, n), *short, *words(9, 50 + n)])) for n in range(6)]
+    tests = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, DOCS), tests).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1 + (i >= 1000)) for i, _ in rows]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav>"

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from voltaframe.sources.tables import read_table
 from voltaframe.workspace import run_folder
 
-#: Word positions that each seed looks at, within a window of ``SPAN`` words.
-SEEDS = ((0, 1, 2, 4, 7), (0, 3, 5, 6, 7), (0, 2, 3, 4, 5))
-SPAN = 8
-#: Documents are hashed at every second word, test items at every word.
-DOCUMENT_STEP = 2
+#: Word positions that each seed looks at. Wherever the changed words of a leak lie, one seed misses them all.
+SEEDS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7), (0, 2, 3, 4, 5), (0, 1, 2, 3, 8))
+#: Shorter texts are too little to tell a leak.
+LEAST_WORDS = 8
 #: A leak is a stretch of this many words of which ``MIN_EQUAL`` agree.
 STRETCH, MIN_EQUAL = 13, 10
 #: Test windows sent to every executor at most (two longs and an int each); more are joined by a shuffle.
@@ -27,20 +26,22 @@ BROADCAST_WINDOWS = 1_000_000
 
 def text_words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; an empty array for null."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.filter(words, lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _windows(words: Column, step: int) -> Column:
-    """(position, hash) of every seed at every ``step``-th window."""
-    places = F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(step))
+def _windows(texts: DataFrame, words: str) -> DataFrame:
+    """``texts`` with position (``at``) and ``hash`` of every seed at every word, in place of ``words``.
 
-    def hashes(seed: int) -> Column:
-        return F.transform(
-            places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(seed), *[F.get(words, i + k) for k in SEEDS[seed]]).alias("hash"))
-        )
-
-    return F.inline(F.flatten(F.array(*[hashes(k) for k in range(len(SEEDS))])))
+    Positions are exploded before hashing, so that the hashes are compiled code
+    and not functions called for each array element.
+    """
+    shortest = min(seed[-1] for seed in SEEDS)
+    places = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - 1 - shortest)))
+    hashes = [
+        F.when(F.col("at") + seed[-1] < F.size(words), F.xxhash64(F.lit(n), *[F.get(words, F.col("at") + k) for k in seed]))
+        for n, seed in enumerate(SEEDS)
+    ]
+    return places.withColumn("hash", F.explode(F.array(*hashes))).drop(words).where("hash is not null")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -48,19 +49,19 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``items`` item_id and text. ``first_word`` is
     where the item's first word would lie in the document (below 0 if the
-    document starts within the item). Texts of fewer than ``SPAN`` words, null
+    document starts within the item). Texts of fewer than ``LEAST_WORDS`` words, null
     texts and rows without an id are too little to tell a leak and give no row.
     Repeated rows are reported once.
     """
     spark = docs.sparkSession
     tests = items.where("item_id is not null").select("item_id", text_words(F.col("text")).alias("item"))
-    tests = tests.where(F.size("item") >= SPAN)
-    seeds = tests.select("item_id", _windows(F.col("item"), 1)).withColumnRenamed("at", "item_at").distinct()
+    tests = tests.where(F.size("item") >= LEAST_WORDS)
+    seeds = _windows(tests, "item").withColumnRenamed("at", "item_at").distinct()
     if seeds.count() <= BROADCAST_WINDOWS:
         seeds = F.broadcast(seeds)
     texts = docs.where("doc_id is not null").select("doc_id", text_words(F.col("text")).alias("words"))
-    texts = texts.where(F.size("words") >= SPAN)
-    hits = texts.select("doc_id", _windows(F.col("words"), DOCUMENT_STEP)).join(seeds, "hash")
+    texts = texts.where(F.size("words") >= LEAST_WORDS)
+    hits = _windows(texts, "words").join(seeds, "hash")
     hits = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
     folder = run_folder(spark, "seed-hits")
     hits.write.parquet(folder)
