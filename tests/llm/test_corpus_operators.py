@@ -251,6 +251,39 @@ def test_licences_are_read_or_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_licence_headers_and_whole_texts_are_told_apart_by_version(spark):
+    texts = licences.licence_texts()
+    owned = texts["BSD-3-Clause"].replace("the University", "Made Up Tools Inc.")
+    gnu = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as\n"
+        "# published by the Free Software Foundation; either version {} of the\n# License, or (at your option) any later version.\n"
+        "#\n# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.\n\nimport os\n"
+    )
+    mozilla = (
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\nint x;"
+    )
+    cases = [
+        *texts.items(),
+        ("BSD-3-Clause", owned),
+        ("GPL-2.0", gnu.format("General Public License", 2)),
+        ("GPL-3.0", gnu.format("General Public License", 3)),
+        ("LGPL-2.1", gnu.format("Lesser General Public License", 2.1)),
+        ("AGPL-3.0", gnu.format("Affero General Public License", 3)),
+        ("MPL-2.0", mozilla),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("MIT", " ".join([*words(300, 1), "Released under the MIT License.", *words(300, 2)])),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+        (None, "// SPDX-License-Identifier: LicenseRef-Unheard-Of"),
+        (None, "Ask for permission: the licence plate of the MIT bus is version 2."),
+    ]
+    files = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "n int, text string")
+    found = {r.n: r.notice for r in licences.scan_notices(files).collect()}
+    assert [found[i] for i in range(len(cases))] == [licence for licence, _ in cases]
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
     rows = table.toPandas()
