@@ -26,21 +26,32 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where((found["lang_pred"] != UNDETERMINED) & ~found["ambiguous"])
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``row_id``, so that rows without a document id can be told apart."""
+    folder = run_folder(spark, "numbered-rows")
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id with the same text are one document; rows without an
-    id are all kept.
+    A row without an id is kept only if no copy has one. Rows that repeat an id
+    with the same text are one document.
     """
-    copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(found, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = rows.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
     return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    leaks = find_leaks(rows.select(F.col("row_id").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
