@@ -30,8 +30,8 @@ PAST = 7
 SPANS = (3, 4, 6, 0)
 #: Slots of each context's table. All tables together take 134 MB in every task.
 SLOT_BITS = 19
-#: Bytes whose contexts are counted, and texts whose bytes are read, at a time.
-COUNT_BYTES, READ_BYTES = 16_000_000, 1_000_000
+#: Bytes of texts that are read side by side, unless one text is longer.
+READ_BYTES = 1_000_000
 #: Bytes of each text that are read between two refinements of the weights.
 STEP = 64
 #: Start weight of each context, and how far errors move the weights. Chosen on a
@@ -76,25 +76,28 @@ def context_cells(window: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
 def context_counts(texts: DataFrame) -> DataFrame:
     """How often each cell of each context was met, over all rows of ``texts`` (text: binary)."""
 
-    def count(chunk: list[bytes]) -> Iterator[pd.DataFrame]:
+    def count(chunk: list[bytes], times: np.ndarray) -> None:
         flat = np.frombuffer(b"".join(chunk) + MARK * PAST, dtype=np.uint8)
         real = (flat[PAST:] != 255) | (flat[PAST - 1 : -1] != 255)
         for k, halves in enumerate(context_cells(flat)):
-            times = sum(np.bincount(cells[real], minlength=16 << SLOT_BITS) for cells in halves)
-            met = np.flatnonzero(times)
-            yield pd.DataFrame({"context": k, "cell": met, "times": times[met]})
+            for cells in halves:
+                np.add.at(times[k], cells[real], np.int32(1))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk, size = [], 0
+        times, chunk, size = np.zeros((len(SPANS), 16 << SLOT_BITS), dtype=np.int32), [], 0
         for frame in frames:
             for text in frame["text"]:
                 chunk += [MARK * PAST, (text or b"").translate(_LOWERED)]
                 size += len(chunk[-1])
-                if size > COUNT_BYTES:
-                    yield from count(chunk)
+                if size > READ_BYTES:
+                    count(chunk, times)
                     chunk, size = [], 0
-        if chunk:
-            yield from count(chunk)
+        count(chunk, times)
+        for k, found in enumerate(times):
+            met = np.flatnonzero(found)
+            for at in range(0, len(met), 100_000):
+                part = met[at : at + 100_000]
+                yield pd.DataFrame({"context": k, "cell": part, "times": found[part]})
 
     counted = texts.select("text").mapInPandas(run, "context int, cell int, times long")
     return counted.groupBy("context", "cell").agg(F.sum("times").alias("times"))
@@ -190,6 +193,14 @@ def frequent(counts: DataFrame, limit: int = FREQUENT_WORDS) -> tuple[DataFrame,
     return counts.where(level >= least), counts.where(level < least)
 
 
+def word_score(text: bytes, held: dict[bytes, float]) -> tuple[int, int, float, list[bytes]]:
+    """Words, those in ``held``, the sum of what it says of them, and the other words."""
+    words = text.split()
+    found = list(map(held.get, words))
+    rare = [w for w, x in zip(words, found, strict=True) if x is None]
+    return len(words), len(words) - len(rare), math.fsum(filter(None, found)), rare
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``n_tokens, n_known, train_tokens, base_score, score``
     and ``bits_per_byte``, learned from the texts of ``training``.
@@ -216,12 +227,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for frame in frames:
             texts = [(t or b"").translate(_LOWERED) for t in frame["text"]]
             made = frame.drop(columns="text")
-            words = [t.split() for t in texts]
-            found = [[held.get(w) for w in ws] for ws in words]
-            made["n_tokens"] = [len(ws) + 1 for ws in words]
-            made["n_known"] = [len(f) - f.count(None) + (ends > 0) for f in found]
-            made["known"] = [math.fsum(x for x in f if x is not None) + math.log10(ends + 1) for f in found]
-            made["rare"] = [[w for w, x in zip(ws, f, strict=True) if x is None] for ws, f in zip(words, found, strict=True)]
+            by_words = pd.DataFrame([word_score(t, held) for t in texts], columns=["n_tokens", "n_known", "known", "rare"])
+            made[by_words.columns] = by_words
+            made["n_tokens"], made["n_known"] = made["n_tokens"] + 1, made["n_known"] + (ends > 0)
+            made["known"] += math.log10(ends + 1)
             made["bits"], made["bytes"] = text_bits(texts, tables), [len(t) + 1 for t in texts]
             yield made
 
