@@ -9,9 +9,11 @@ with room, whenever that raises the sum of squared fills. Sequences run empty.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,11 @@ END_OF_DOCUMENT = 2
 #: Pieces packed together by one task, on average.
 GROUP_PIECES = 20_000
 
+#: Words whose token ids a task remembers before it starts afresh.
+REMEMBERED_WORDS = 500_000
+# The tokenizer starts a new token at a single blank between two other characters.
+_BREAK = re.compile(r"(?<=\S)(?= \S)")
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -36,6 +43,24 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class WordMemory:
+    """Token ids of texts, put together from those of their words."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.known = _tokenizer(path), {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        words = [_BREAK.split(t) for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [w for w in {w for ws in words for w in ws} if w not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+
+
 def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document; the first takes the remainder."""
     first = n_tokens % size or size
@@ -47,13 +72,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     end mark). ``with_ids`` adds the token ids themselves as ``ids``."""
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(tokenizer_file)
+        memory, end = WordMemory(tokenizer_file), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for frame in frames:
             for at in range(0, len(frame), 256):
                 part, rows = frame.iloc[at : at + 256], []
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-                    ids = np.array([*ids, END_OF_DOCUMENT], dtype="<u4")
+                encoded = memory.encode([t or "" for t in part["text"]])
+                for doc_id, found in zip(part["doc_id"], encoded, strict=True):
+                    ids = np.frombuffer(found + end, dtype="<u4")
                     for k, (start, length) in enumerate(cut(len(ids), size)):
                         own = ids[start : start + length]
                         rows.append((doc_id, k, start, length, zlib.crc32(own.tobytes()), own.astype("int32")))
@@ -94,32 +119,45 @@ def improve(lengths: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
     fill = np.bincount(place, weights=lengths).astype(np.int64)
     loose = np.flatnonzero(fill[place] < size)
     length = lengths[loose]
-    for low in np.argsort(fill, kind="stable").tolist():
-        while 0 < fill[low] < size:
-            if size * len(np.unique(place[loose])) - fill[np.unique(place[loose])].sum() < fill[low]:
-                return place
-            own = np.flatnonzero(place[loose] == low)
-            gives = [(int(length[a]), (a,)) for a in own]
-            gives += [(int(length[a] + length[b]), (a, b)) for k, a in enumerate(own[:40]) for b in own[k + 1 : 40]]
-            to = place[loose]
-            room = np.where((to != low) & (fill[to] >= fill[low]), size - fill[to], 0)
-            best, step = 0, None
-            for total, given in gives:
-                move = np.where(total <= room, total, 0)
-                swap = total - length
-                gain = np.maximum(move, np.where((swap > 0) & (swap <= room), swap, 0))
-                k = int(np.argmax(gain))
-                if gain[k] > best:
-                    best, step = int(gain[k]), (given, k, move[k] == gain[k])
-            if step is None:
-                break
-            given, k, only_move = step
-            target = to[k]
-            place[loose[list(given)]] = target
-            if not only_move:
-                place[loose[k]] = low
-            fill[target] += best
-            fill[low] -= best
+
+    def gifts(low: int) -> list[tuple[int, tuple]]:
+        """One piece of each length of a sequence, and two of each pair of lengths."""
+        own = np.flatnonzero(place[loose] == low)
+        by_length: dict[int, list] = {}
+        for a in own.tolist():
+            by_length.setdefault(int(length[a]), []).append(a)
+        firsts = [same[0] for same in by_length.values()]
+        pairs = [*combinations(firsts, 2), *(same[:2] for same in by_length.values() if len(same) > 1)]
+        return [(int(length[a]), (a,)) for a in firsts] + [(int(length[a] + length[b]), (a, b)) for a, b in pairs]
+
+    changed = True
+    while changed:
+        changed = False
+        for low in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[low] < size:
+                open_ones = np.unique(place[loose])
+                if size * len(open_ones) - fill[open_ones].sum() < fill[low]:
+                    return place
+                to = place[loose]
+                room = np.where((to != low) & (fill[to] >= fill[low]), size - fill[to], 0)
+                best, step = 0, None
+                for total, given in gifts(low):
+                    move = np.where(total <= room, total, 0)
+                    swap = total - length
+                    gain = np.maximum(move, np.where((swap > 0) & (swap <= room), swap, 0))
+                    k = int(np.argmax(gain))
+                    if gain[k] > best:
+                        best, step = int(gain[k]), (given, k, move[k] == gain[k])
+                if step is None:
+                    break
+                given, k, only_move = step
+                target = to[k]
+                place[loose[list(given)]] = target
+                if not only_move:
+                    place[loose[k]] = low
+                fill[target] += best
+                fill[low] -= best
+                changed = True
     return place
 
 
