@@ -28,8 +28,8 @@ END_OF_DOCUMENT = 2
 #: Pieces packed together by one task, on average.
 GROUP_PIECES = 20_000
 
-#: Words whose token ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose token ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 # The tokenizer starts a new token at a single blank between two other characters.
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
 
@@ -61,6 +61,12 @@ class WordMemory:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
+@lru_cache(maxsize=1)
+def _memory(path: str) -> WordMemory:
+    """One memory for all tasks that a worker runs."""
+    return WordMemory(path)
+
+
 def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document; the first takes the remainder."""
     first = n_tokens % size or size
@@ -72,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     end mark). ``with_ids`` adds the token ids themselves as ``ids``."""
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory, end = WordMemory(tokenizer_file), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        memory, end = _memory(tokenizer_file), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for frame in frames:
             for at in range(0, len(frame), 256):
                 part, rows = frame.iloc[at : at + 256], []
