@@ -123,7 +123,7 @@ def test_words_beyond_the_frequent_ones_are_joined(docs, monkeypatch):
 
 
 def test_chances_of_all_next_bytes_add_up_to_one():
-    tables = text_probability.np.random.default_rng(3).integers(-99, 99, (4, 1 << text_probability.SLOT_BITS, 16)).astype("int8")
+    tables = text_probability.np.random.default_rng(3).integers(-99, 99, (len(text_probability.SPANS), 1 << text_probability.SLOT_BITS, 16)).astype("int8")
     votes = text_probability.cell_votes(tables)
     one, after = b"The same start ", []
     for b in range(256):

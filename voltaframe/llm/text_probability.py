@@ -1,7 +1,7 @@
 """Probability of texts: a bitwise model that mixes several contexts, and word counts.
 
 The model reads the bytes of a text in lower case, and an end mark, bit by bit. Each of
-four contexts (the last three, four and six bytes, and the word so far) is hashed to a
+three contexts (the last three and five bytes, and the word so far) is hashed to a
 slot that tells how often either bit followed in the corpus. Weights combine these votes.
 The place of a bit in its byte selects the weights, and they are refined while a text is
 read. Beside it stands the probability of the text's words by their counts alone.
@@ -27,16 +27,18 @@ _LOWERED = bytes.maketrans(UPPER.encode(), LOWER.encode())
 MARK = b"\xff"
 PAST = 7
 #: Contexts by the number of bytes they span; 0 is the word so far.
-SPANS = (3, 4, 6, 0)
-#: Slots of each context's table. All tables together take 134 MB in every task.
+SPANS = (3, 5, 0)
+#: Slots of each context's table. All tables together take 100 MB in every task.
 SLOT_BITS = 19
+#: Parts in which a context's slots are added up.
+PARTS = 64
 #: Bytes of texts that are read side by side, unless one text is longer.
 READ_BYTES = 1_000_000
 #: Bytes of each text that are read between two refinements of the weights.
 STEP = 64
 #: Start weight of each context, and how far errors move the weights. Chosen on a
 #: seventh of the training documents, left out of the tables for that.
-START_WEIGHTS = (0.25, 0.3, 0.2, 0.3)
+START_WEIGHTS = (0.4, 0.3, 0.35)
 RATE = 0.005
 #: Votes are logarithms of odds, stored in sixteenths.
 SCALE = 16
@@ -94,40 +96,44 @@ def context_counts(texts: DataFrame) -> DataFrame:
                     chunk, size = [], 0
         count(chunk, times)
         for k, found in enumerate(times):
-            met = np.flatnonzero(found)
-            for at in range(0, len(met), 100_000):
-                part = met[at : at + 100_000]
-                yield pd.DataFrame({"context": k, "cell": part, "times": found[part]})
+            for part, cells in enumerate(found.reshape(PARTS, -1)):
+                met = np.flatnonzero(cells)
+                steps = np.diff(met, prepend=0).astype("<i4")  # small numbers, which shuffle well packed
+                yield pd.DataFrame({"context": [k], "part": [part], "steps": [steps.tobytes()], "times": [cells[met].tobytes()]})
 
-    counted = texts.select("text").mapInPandas(run, "context int, cell int, times long")
-    return counted.groupBy("context", "cell").agg(F.sum("times").alias("times"))
+    return texts.select("text").mapInPandas(run, "context int, part int, steps binary, times binary")
 
 
 def slot_votes(counts: DataFrame) -> DataFrame:
-    """Per context and slot one byte for each node of the tree of a half byte's bits: the
-    logarithm of the odds that the next bit is 1."""
+    """For each part of a context's slots, 16 votes a slot: for each node of the tree of a
+    half byte's bits, the logarithm of the odds that the next bit is 1.
 
-    def vote(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        slot, half = np.divmod(frame["cell"].to_numpy(), 16)
-        slots, row = np.unique(slot, return_inverse=True)
-        times = np.zeros((len(slots), 16))
-        times[row, half] = frame["times"]
-        votes = np.zeros((len(slots), 16), dtype=np.int8)
-        for k in range(4):
-            sides = times.reshape(len(slots), 1 << k, 2, -1).sum(axis=3) + 0.4
-            votes[:, 1 << k : 2 << k] = np.clip(np.rint(np.log(sides[:, :, 1] / sides[:, :, 0]) * SCALE), -127, 127)
-        return pd.DataFrame({"context": [key[0]], "slots": [slots.astype("<i4").tobytes()], "votes": [votes.tobytes()]})
+    Each task adds up the counts as they come in, so its memory does not grow with the corpus.
+    """
+
+    def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for frame in frames:
+            for k, part, steps, times in frame.itertuples(index=False):
+                total = sums.setdefault((k, part), np.zeros((16 << SLOT_BITS) // PARTS))
+                total[np.cumsum(np.frombuffer(steps, dtype="<i4"))] += np.frombuffer(times, dtype=np.int32)
+        for (k, part), total in sums.items():
+            votes = np.zeros((len(total) // 16, 16), dtype=np.int8)
+            for level in range(4):
+                sides = total.reshape(len(votes), 1 << level, 2, -1).sum(axis=3) + 0.4
+                odds = np.log(sides[:, :, 1] / sides[:, :, 0])
+                votes[:, 1 << level : 2 << level] = np.clip(np.rint(odds * SCALE), -127, 127)
+            yield pd.DataFrame({"context": [k], "part": [part], "votes": [votes.tobytes()]})
 
-    part = F.pmod(F.shiftright("cell", 4), F.lit(64)).alias("part")
-    return counts.groupBy("context", part).applyInPandas(vote, "context int, slots binary, votes binary")
+    return counts.repartition("context", "part").mapInPandas(vote, "context int, part int, votes binary")
 
 
 def vote_tables(votes: DataFrame) -> np.ndarray:
-    """The votes of all slots, at most 34 MB however large the corpus is."""
-    tables = np.zeros((len(SPANS), 1 << SLOT_BITS, 16), dtype=np.int8)
+    """The votes of all slots, a few MB however large the corpus is."""
+    tables = np.zeros((len(SPANS), PARTS, (1 << SLOT_BITS) // PARTS, 16), dtype=np.int8)
     for r in votes.toLocalIterator():
-        tables[r["context"], np.frombuffer(r["slots"], dtype="<i4")] = np.frombuffer(r["votes"], dtype=np.int8).reshape(-1, 16)
-    return tables
+        tables[r["context"], r["part"]] = np.frombuffer(r["votes"], dtype=np.int8).reshape(-1, 16)
+    return tables.reshape(len(SPANS), -1, 16)
 
 
 def cell_votes(tables: np.ndarray) -> list[np.ndarray]:
