@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import duck, rows_equal, spark_rows
-from voltaframe.jobs import analytics, analytics_sql, ingest, ingest_sql, readings, readings_sql
+from voltaframe.jobs import analytics, analytics_sql, battery, battery_sql, ingest, ingest_sql, readings, readings_sql
 
 TABLES = ["telemetry_raw", "vehicle_registry", "health_checks", "landing_files", "ingest_log", "landing_payloads"]
 
@@ -38,6 +38,7 @@ CASES = {
     "ingest_lag_by_vehicle": (ingest.ingest_lag_by_vehicle, ingest_sql.INGEST_LAG_BY_VEHICLE),
     "file_inventory_reconcile": (ingest.file_inventory_reconcile, ingest_sql.FILE_INVENTORY_RECONCILE),
 }
+CASES |= {n.lower(): (getattr(battery, n.lower()), getattr(battery_sql, n)) for n in dir(battery_sql) if n.isupper() and hasattr(battery, n.lower())}
 for _name in [n for n in dir(analytics_sql) if n.isupper() and not n.startswith("_") and n != "W"]:
     _job = getattr(analytics, _name.lower(), None)
     if _job is not None:

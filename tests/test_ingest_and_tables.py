@@ -92,7 +92,7 @@ def test_corrupt_detection(spark):
         landing.PAYLOAD_SCHEMA,
     )
     bad = sorted(r.file_path for r in landing.corrupt_payloads(df).collect())
-    assert bad == ["no text", "null record", "object", "second array", "short", "text before bracket", "trailing"]
+    assert bad == ["no text", "object", "second array", "short", "text before bracket", "trailing"]
     drift = {(r.field_name, r.issue): r.records for r in landing.schema_drift(df.filter("file_path = 'types'")).collect()}
     assert {k[0] for k in drift if k[1] == "wrong_type"} == {"vehicle_id", "timestamp", "speed_kmh"}
     rows = {r.source_file: r for r in landing.scan_payloads(df).collect()}

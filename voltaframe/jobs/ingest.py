@@ -9,9 +9,10 @@ from voltaframe.contract import RAW_COLUMNS
 from voltaframe.operators import files
 from voltaframe.operators.readings import series_rows
 from voltaframe.plans import ingest as ingest_plan
-from voltaframe.plans import tables
+from voltaframe.plans import raw_table, tables
 from voltaframe.plans.clean import CLEANED_COLUMNS, clean, write_clean
 from voltaframe.sources import landing
+from voltaframe.sources.stored import StoredTable
 from voltaframe.sources.tables import read_table, table_path
 from voltaframe.workspace import pin_utc, run_folder
 
@@ -133,3 +134,27 @@ def upsert_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = tables.last_series_row(series_rows(landing.scan_payloads(new)))
     tables.merge_state(stored, batch).write.mode("overwrite").parquet(f"{base}/state_v2")
     return spark.read.parquet(f"{base}/state_v2")
+
+
+def replace_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after files that were corrected and uploaded again gave way to
+    their new payloads. The given table is taken over without a copy."""
+    pin_utc(spark)
+    base = run_folder(spark, "replace_reuploaded_files")
+    table = StoredTable(spark, f"{base}/raw")
+    table.adopt(table_path(data_dir, "telemetry_raw"))
+    payloads, files, log = (read_table(spark, data_dir, n) for n in ("landing_payloads", "landing_files", "ingest_log"))
+    return raw_table.replace_reuploads(table, payloads, files, log, f"{base}/quarantine")
+
+
+def publish_cleaned_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest new files, store the cleaned table of before and after as two versions, and
+    report per vehicle how they differ. Readers switch when the new version is complete."""
+    pin_utc(spark)
+    paths, appended = _ingest(spark, data_dir, "publish_cleaned_version")
+    base = paths.raw.rsplit("/", 1)[0]
+    raw = read_table(spark, data_dir, "telemetry_raw").select(*RAW_COLUMNS)
+    reg = read_table(spark, data_dir, "vehicle_registry")
+    before = write_clean(spark, raw, reg, f"{base}/cleaned", f"{base}/quarantine_time")
+    after = write_clean(spark, raw.unionByName(appended), reg, f"{base}/cleaned", f"{base}/quarantine_time")
+    return raw_table.version_changes(before, after)

@@ -48,10 +48,8 @@ def estimate_soc_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_anomalous_readings(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Valid readings whose signals are unusual for their own vehicle (z-score
-    beyond ``threshold``) or whose voltage exceeds the registered nominal."""
-    rows = readings.series_rows(_raw(spark, data_dir))
-    reg = read_table(spark, data_dir, "vehicle_registry")
-    out = models.anomaly_scores(rows, reg, threshold)
+    """Filled readings with a signal, or a combination of signals, that is unusual for
+    their own vehicle, or with a voltage above the registered nominal."""
+    out = models.anomaly_scores(filled(spark, data_dir), read_table(spark, data_dir, "vehicle_registry"), threshold)
     return out.select("source_file", "record_index", "vehicle_id", F.col("event_time").alias("timestamp"),
-                      "max_abs_z", "reasons")
+                      "max_abs_z", "distance", "reasons")

@@ -4,8 +4,10 @@ squares, and per-vehicle anomaly scores."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -119,30 +121,55 @@ def estimate_soc(rows: DataFrame) -> DataFrame:
 ANOMALY_SIGNALS = ["speed_kmh", "battery_voltage", "battery_current", "battery_soc_percent", "battery_temp_celsius"]
 
 
+#: Squared distance that one in 100,000 readings passes if five signals are normal.
+COMBINATION_LIMIT = 30.9
+
+
+def signal_spread(rows: DataFrame, signals: Sequence[str] = ANOMALY_SIGNALS) -> DataFrame:
+    """Per vehicle the means and deviations of its signals, and the inverse of their
+    correlation matrix, from sums that combine where the readings lie. Only readings
+    with all signals count; a signal that never changes has no part in the inverse."""
+    whole = rows.dropna(subset=list(signals)).filter(F.col("vehicle_id").isNotNull())
+    pairs = [F.coalesce(F.corr(a, b), F.lit(0.0)) for a in signals for b in signals]
+    per = whole.groupBy("vehicle_id").agg(
+        F.array(*[F.avg(c) for c in signals]).alias("_mean"),
+        F.array(*[F.stddev_pop(c) for c in signals]).alias("_sd"),
+        F.array(*pairs).alias("_corr"),
+    )
+
+    def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            inverse = [np.linalg.pinv(np.array(m).reshape(len(signals), -1), rcond=1e-6, hermitian=True).ravel() for m in frame["_corr"]]
+            yield frame.drop(columns="_corr").assign(_inverse=inverse)
+
+    return per.mapInPandas(invert, "vehicle_id string, _mean array<double>, _sd array<double>, _inverse array<double>")
+
+
 def anomaly_scores(rows: DataFrame, registry: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Readings unusual for their vehicle although within the fixed bounds.
 
-    Per vehicle, each signal's mean and deviation (one mergeable aggregate row
-    per vehicle) give z-scores; a reading is flagged when a signal lies more
-    than ``threshold`` deviations from its vehicle's mean, or when the pack
-    voltage exceeds the registered nominal voltage by more than 15 %.
+    ``reasons`` names a signal that lies more than ``threshold`` deviations from the
+    vehicle's mean, ``unusual_combination`` where the signals together are far from how
+    they usually go together (``distance``, squared, by the vehicle's own correlations),
+    and ``voltage_above_nominal`` where the voltage exceeds the registered one by 15 %.
+    A reading that lacks a signal is judged by the others alone.
     """
-    stats = rows.groupBy("vehicle_id").agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in ANOMALY_SIGNALS],
-        *[F.stddev_pop(c).alias(f"_s_{c}") for c in ANOMALY_SIGNALS],
-    )
-    nominal = registry.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
-        F.max("nominal_voltage").alias("_nominal")
-    )
+    signals = ANOMALY_SIGNALS
+    stats = signal_spread(rows)
+    nominal = registry.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(F.max("nominal_voltage").alias("_nominal"))
     # One row per vehicle each: broadcast after the size check, so the readings
     # of a busy vehicle are not shuffled into one task.
     stats = F.broadcast(stats) if fits_broadcast(stats) else stats
     nominal = F.broadcast(nominal) if fits_broadcast(nominal) else nominal
     joined = rows.join(stats, "vehicle_id").join(nominal, "vehicle_id", "left")
-    zs = {c: F.when(F.col(f"_s_{c}") > 0, F.abs(F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")) for c in ANOMALY_SIGNALS}
-    scored = joined.withColumns({f"_z_{c}": z for c, z in zs.items()})
-    reasons = [F.when(F.col(f"_z_{c}") > threshold, F.lit(f"{c}_outlier")) for c in ANOMALY_SIGNALS]
+    z = {c: F.when(F.col("_sd")[i] > 0, (F.col(c) - F.col("_mean")[i]) / F.col("_sd")[i]) for i, c in enumerate(signals)}
+    scored = joined.withColumns({f"_z_{c}": v for c, v in z.items()})
+    terms = [F.col(f"_z_{a}") * F.col(f"_z_{b}") * F.col("_inverse")[i * len(signals) + j]
+             for i, a in enumerate(signals) for j, b in enumerate(signals)]
+    scored = scored.withColumn("distance", sum(terms[1:], terms[0]))
+    reasons = [F.when(F.abs(f"_z_{c}") > threshold, F.lit(f"{c}_outlier")) for c in signals]
+    reasons.append(F.when(F.col("distance") > COMBINATION_LIMIT, F.lit("unusual_combination")))
     reasons.append(F.when(F.col("battery_voltage") > F.col("_nominal") * 1.15, F.lit("voltage_above_nominal")))
     scored = scored.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
-    scored = scored.withColumn("max_abs_z", F.greatest(*[F.col(f"_z_{c}") for c in ANOMALY_SIGNALS]))
+    scored = scored.withColumn("max_abs_z", F.greatest(*[F.abs(f"_z_{c}") for c in signals]))
     return scored.filter(F.size("reasons") > 0)
