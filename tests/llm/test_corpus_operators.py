@@ -76,7 +76,7 @@ def test_language_is_learned_and_texts_without_letters_are_undetermined(spark):
     letters = {"xa": "abcde", "xb": "fghij", "xc": "klmno"}
     rows = [(i, " ".join(words(20, i, letters[lang])), lang) for i, lang in enumerate(list(letters) * 40)]
     model = language.learn_languages(spark.createDataFrame(rows[:60], DOCS + ", lang string"))
-    later = spark.createDataFrame([*rows[60:], (900, None, "und"), (901, "12 ?!", "und")], DOCS + ", lang string")
+    later = spark.createDataFrame([*rows[60:], (900, None, "und"), (901, "12 ?! ½ ²", "und")], DOCS + ", lang string")
     found = later.select("lang", language.language_of(F.col("text"), model).alias("x")).collect()
     assert all(r.lang == r.x.lang_pred for r in found)
     empty = language.learn_languages(later.where("false"))

@@ -8,7 +8,6 @@ that separate well counting more.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -26,7 +25,6 @@ N_BINS = 1 << 14
 #: A text whose best two languages are closer than this in probability is ambiguous.
 AMBIGUOUS_GAP = 0.1
 
-_LETTER = re.compile(r"[^\W\d_]")
 _KEEP = np.full(256, 32, dtype=np.uint32)
 _KEEP[97:123] = np.arange(97, 123)
 _KEEP[128:] = np.arange(128, 256)
@@ -109,7 +107,7 @@ def language_of(text: Column, model: LanguageCodes) -> Column:
         for texts in series:
             rows = []
             for text in texts:
-                if not text or not model.languages or not _LETTER.search(text):
+                if not text or not model.languages or not any(map(str.isalpha, text)):
                     rows.append((UNDETERMINED, 0.0, False))
                     continue
                 chance = model.probabilities(text)
