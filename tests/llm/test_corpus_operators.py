@@ -194,6 +194,26 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: found[4], 5: ("", 0)}
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "page no-sidebar", "with-nav", "sidebar", "widget", "post comments-open"])
+def test_article_survives_inside_any_wrapper(name):
+    said, remark = "Many long words stand here. " * 8, "I disagree with all of this. " * 30
+    page = "<nav><a href=x>Home</a></nav><div class='{}'>{}<div class='comments'><article><p>{}</p></article></div></div><footer>F</footer>"
+    for article in ("<article><h1>T</h1><p>{}</p><p>Yes.</p></article>", "<div><h1>T</h1></div><div><p>{}</p><p>Yes.</p></div>"):
+        assert html_text.main_text(page.format(name, article.format(said), remark)) == f"T\n\n{said.strip()}\n\nYes."
+
+
+def test_neighbours_outweigh_the_costs_of_a_single_block():
+    said = "Many long words stand here. " * 8
+    marked = f"<p class='widget'>{'This one has an unlucky name. ' * 6}</p>"
+    short, link = "<p>Yes.</p>", "<p><a href=x>Source</a></p>"
+    for block in (marked, short):
+        alone = html_text.page_blocks(f"<div>{block}</div>")
+        assert alone[0].lean(html_text.wrappers(alone)) < 0
+        assert html_text.main_text(f"<div>{block}</div>") == ""
+        assert html_text.main_text(f"<div><p>{said}</p>{block}<p>{said}</p></div>").count("\n\n") == 2
+    assert html_text.main_text(f"<div>{link * 9}</div><div><p>{said}</p></div>") == said.strip()
+
+
 def test_cut_costs_as_little_as_any_labelling():
     draw = random.Random(5)
     for _ in range(40):

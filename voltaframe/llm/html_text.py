@@ -25,34 +25,90 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("script style noscript template title svg iframe object select option textarea button head".split())
-_FRAME = frozenset("nav footer aside form menu dialog".split())
-_FRAME_NAME = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|replies|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|widget)(?:$|[-_\s])",
-    re.IGNORECASE,
+_FRAME = frozenset("nav footer aside menu dialog".split())
+
+
+def _named(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(?:^|[-_])(?:{words})(?:$|[-_])", re.IGNORECASE)
+
+
+#: Names that say what an element is for; the vague ones are also given to parts of articles.
+_FRAME_NAME = _named(
+    r"ads?|advert\w*|breadcrumbs?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo\w*|sidebar|site-header|sponsor\w*|subscribe"
 )
+_COMMENT_NAME = _named("comments?|disqus|replies")
+_VAGUE_NAME = _named("banner|masthead|popup|related|share|sharing|social|widget")
+#: Names that tell how a page is laid out, such as "has-sidebar" or "comments-open".
+_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|show|hide)[-_]|[-_](?:open|closed|enabled|disabled)$", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 #: Costs in units of the cut; whole numbers, so that the flow ends.
-_IN_FRAME, _IN_ARTICLE, _LINKED, _HEADING = 60, 30, 12, 4
+_IN_FRAME, _IN_VAGUE_FRAME, _IN_ARTICLE, _LINKED, _HEADING = 60, 14, 15, 12, 4
 _NEXT_BLOCK, _SAME_PARENT = 2, 3
 
 
+@dataclass(frozen=True)
+class Frame:
+    """An element marked as boilerplate; ``wraps`` if its mark may be wrong about an article inside."""
+
+    element: int
+    cost: int
+    wraps: bool
+
+
 @dataclass
 class Block:
     text: str
     parent: int
-    framed: bool
-    article: bool
-    heading: bool
+    frames: tuple[Frame, ...]
+    article: int
+    heading: int
     linked: float
 
-    def lean(self) -> int:
+    def lean(self, wrappers: frozenset[Frame]) -> int:
         """Above 0: cost of calling the block boilerplate; below 0: of calling it content."""
-        if self.framed:
-            return -_IN_FRAME
         long = min(len(self.text) // 20, 10) - 2
-        return long + _IN_ARTICLE * self.article + _HEADING * self.heading - round(_LINKED * self.linked)
+        own = long + _HEADING * (self.heading > 0) - round(_LINKED * self.linked)
+        cost = max((f.cost for f in self.frames if f not in wrappers), default=0)
+        return own - cost if cost else own + _IN_ARTICLE * (self.article > 0)
+
+
+def wrappers(blocks: list[Block]) -> frozenset[Frame]:
+    """Marked elements that hold the page's main article, and so are no boilerplate.
+
+    The main article is the article element with the most text outside links or,
+    on pages without one, the element with the most text that shares the marked
+    element with a main heading. Text counts a tenth for each mark around it, so
+    long comments do not pass for the article.
+    """
+    articles = any(b.article for b in blocks)
+    sizes: dict[int, float] = {}
+    around: dict[int, frozenset[Frame]] = {}
+    for b in blocks:
+        home = b.article if articles else b.parent
+        if home and not b.heading:
+            sizes[home] = sizes.get(home, 0.0) + len(b.text) * (1 - b.linked) / 10 ** len(b.frames)
+            around[home] = around.get(home, frozenset(b.frames)) & frozenset(b.frames)
+    if not sizes:
+        return frozenset()
+    found = around[max(sizes, key=lambda home: sizes[home])]
+    if not articles:
+        found &= frozenset(f for b in blocks if b.heading == 1 for f in b.frames)
+    return frozenset(f for f in found if f.wraps)
+
+
+def marked(tag: str, names: str, element: int, in_article: bool) -> Frame | None:
+    """How an element's tag and names mark it as boilerplate, if they do."""
+    if tag in _FRAME or (tag == "header" and not in_article):
+        return Frame(element, _IN_FRAME, False)
+    own = [] if tag in ("html", "body", "main") else [n for n in names.split() if not _LAYOUT_NAME.search(n)]
+    if any(_COMMENT_NAME.search(n) for n in own):
+        return Frame(element, _IN_FRAME, False)
+    if tag == "form" or any(_FRAME_NAME.search(n) for n in own):
+        return Frame(element, _IN_FRAME, True)
+    if any(_VAGUE_NAME.search(n) for n in own):
+        return Frame(element, _IN_VAGUE_FRAME, True)
+    return None
 
 
 class _Blocks(HTMLParser):
@@ -61,7 +117,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.open: list[tuple[str, int, tuple[Frame, ...], int, bool]] = [("", 0, (), 0, False)]
         self.count = 0
         self.parts: list[str] = []
         self.link_chars = self.links = 0
@@ -71,7 +127,7 @@ class _Blocks(HTMLParser):
         if text:
             at = next(x for x in reversed(self.open) if x[0] not in _INLINE)
             parent = next((x[1] for x in reversed(self.open) if x[0] not in _INLINE and x[0] not in ("p", "li")), 0)
-            heading = at[0] in ("h1", "h2", "h3", "h4", "h5", "h6")
+            heading = int(at[0][1]) if at[0] in ("h1", "h2", "h3", "h4", "h5", "h6") else 0
             self.blocks.append(Block(text, parent, at[2], at[3], heading, min(self.link_chars / len(text), 1.0)))
         self.parts, self.link_chars = [], 0
 
@@ -84,14 +140,13 @@ class _Blocks(HTMLParser):
                 self.close_open(tag)
         if tag in _VOID:
             return
-        _, _, framed, article, unseen = self.open[-1]
+        _, _, frames, article, unseen = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         self.count += 1
-        framed = framed or tag in _FRAME or (tag == "header" and not article)
-        framed = framed or (tag not in ("html", "body", "article", "main") and bool(_FRAME_NAME.search(names)))
+        frame = marked(tag, names, self.count, article > 0)
         self.links += tag == "a"
-        article = article or tag in ("article", "main")
-        self.open.append((tag, self.count, framed, article, unseen or (tag in _UNSEEN)))
+        article = self.count if tag in ("article", "main") else article
+        self.open.append((tag, self.count, (*frames, frame) if frame else frames, article, unseen or (tag in _UNSEEN)))
 
     def close_open(self, tag: str) -> None:
         """End an element left open by a sibling, not looking beyond its container."""
@@ -181,7 +236,8 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, _SAME_PARENT))
         last[block.parent] = i
-    kept = content_side([b.lean() for b in blocks], edges)
+    wrapping = wrappers(blocks)
+    kept = content_side([b.lean(wrapping) for b in blocks], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 
