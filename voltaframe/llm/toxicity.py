@@ -47,7 +47,7 @@ class SparseWeights:
 
 def fit_ftrl(
     documents: list[tuple[np.ndarray, int]],
-    passes: int = 6,
+    passes: int = 3,
     rate: float = 3.0,
     l1: float = 2.0,
     l2: float = 0.01,
