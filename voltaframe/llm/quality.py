@@ -23,6 +23,9 @@ from voltaframe.sources.tables import read_table
 #: A document scoring at least this is kept.
 KEEP_SCORE = 0.3
 
+#: Lines of one document that the field is fitted on, at most.
+TRAINING_LINES = 200
+
 _KINDS = 7
 _KIND = np.full(256, 6, dtype=np.int64)  # 6: bytes of characters beyond ASCII
 _KIND[:128] = 4  # 4: other punctuation
@@ -144,9 +147,19 @@ def fit_line_field(documents: list[tuple[np.ndarray, int]], steps: int = 250, pe
     return LineField(weights, float(agreement))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Fit the field on a bounded sample of the labelled documents outside fold 0 of 5."""
-    rows = training_rows(docs, labels, "quality", lambda t: line_features(t)[0].astype(np.float32).tobytes())
+def learn_quality(docs: DataFrame, labels: DataFrame, max_lines: int = TRAINING_LINES) -> LineField:
+    """Fit the field on a bounded sample of the labelled documents outside fold 0 of 5.
+
+    A document with more than ``max_lines`` lines teaches by that many from its
+    middle, so that long ones do not fill the memory that the fit runs in.
+    """
+
+    def taught(text: str | None) -> bytes:
+        features = line_features(text)[0].astype(np.float32)
+        start = max(0, len(features) - max_lines) // 2
+        return features[start : start + max_lines].tobytes()
+
+    rows = training_rows(docs, labels, "quality", taught)
     return fit_line_field([(np.frombuffer(f, dtype=np.float32).reshape(-1, N_FEATURES), y) for f, y in rows])
 
 
