@@ -49,3 +49,26 @@ h AS (SELECT vehicle_id, last(soh_percent ORDER BY checked_at, check_id) AS work
 SELECT vehicle_id, charges, capacity_kwh, registered_kwh, CASE WHEN registered_kwh > 0 THEN 100 * capacity_kwh / registered_kwh END AS estimated_soh_percent,
        workshop_soh_percent
 FROM v LEFT JOIN q USING (vehicle_id) LEFT JOIN h USING (vehicle_id)"""
+
+CELL_VOLTAGE_CONSISTENCY = f"""
+WITH r AS (SELECT DISTINCT source_file, record_index, vehicle_id, battery_voltage AS v, battery_soc_percent AS soc FROM telemetry_raw
+           WHERE battery_voltage > 0 AND isfinite(battery_voltage) AND battery_soc_percent BETWEEN 0 AND 100),
+k AS (SELECT DISTINCT vehicle_id, {_TIDY.format("battery_type")},
+             TRY_CAST(regexp_extract(lower(trim(battery_pack_configuration)), '^([0-9]+)s[0-9]+p$', 1) AS INT) AS cells_in_series
+      FROM vehicle_registry),
+c AS (SELECT vehicle_id, cells_in_series, battery_type, CAST(least(floor(soc / 10) * 10, 90) AS INT) AS soc_band, count(*) AS readings,
+             median(v / cells_in_series) AS cell_voltage
+      FROM r JOIN k USING (vehicle_id) WHERE cells_in_series > 0 GROUP BY ALL)
+SELECT *, cell_voltage / median(cell_voltage) OVER (PARTITION BY battery_type, soc_band) AS peer_ratio FROM c"""
+
+SIGNAL_DRIFT_DAILY = FILLED_CTE + """,
+vals AS (UNPIVOT (SELECT CAST(timestamp AS DATE) AS d, speed_kmh, battery_voltage, battery_current, battery_soc_percent, battery_temp_celsius
+               FROM filled) ON COLUMNS(* EXCLUDE d) INTO NAME signal VALUE x),
+days AS (SELECT DISTINCT signal, d AS reading_date FROM vals),
+pairs AS (SELECT signal, reading_date, x, vals.d = reading_date AS own
+      FROM days JOIN vals USING (signal) WHERE vals.d BETWEEN reading_date - 7 AND reading_date),
+shares AS (SELECT signal, reading_date, count(*) FILTER (own) OVER g AS readings, count(*) FILTER (NOT own) OVER g AS baseline_readings,
+             count(*) FILTER (own) OVER u AS a, count(*) FILTER (NOT own) OVER u AS b
+      FROM pairs WINDOW g AS (PARTITION BY signal, reading_date), u AS (PARTITION BY signal, reading_date ORDER BY x))
+SELECT signal, reading_date, readings, baseline_readings, max(abs(a / readings - b / baseline_readings)) AS distance
+FROM shares WHERE baseline_readings > 0 GROUP BY ALL"""

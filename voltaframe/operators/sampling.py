@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaframe.functions.hashing import uniform_from_md5
 from voltaframe.operators.registry import fits_broadcast
+from voltaframe.operators.running import running_totals
 
 
 def stratified_sample(
@@ -17,9 +18,8 @@ def stratified_sample(
 
     Every row gets a repeatable uniform draw ``u`` (MD5 of the seed and the
     row's ``identity`` columns); a key's sample is its rows with the smallest
-    draws. To avoid ranking all rows of a large key in one task, only rows with
-    ``u`` under a per-key cutoff (the expected quantile plus a wide margin) are
-    ranked. A key with too few rows under its cutoff, which is very unlikely,
+    draws. Only rows with ``u`` under a per-key cutoff (the expected quantile plus
+    a wide margin) are ranked, over as many tasks as they need. A key with too few rows under its cutoff, which is very unlikely,
     is ranked over all its rows, so the result is always exact.
     """
     u = uniform_from_md5(F.lit(seed), *[F.col(c) for c in identity])
@@ -36,6 +36,5 @@ def stratified_sample(
     short = sizes.join(found, key, "left").filter(F.coalesce("_c", F.lit(0)) < F.col("_k"))
     fallback = joined.join(short.select(key), key, "left_semi")
     candidates = under.join(short.select(key), key, "left_anti").unionByName(fallback)
-    w = Window.partitionBy(key).orderBy("_u", *identity)
-    picked = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("_k"))
-    return picked.drop("_u", "_n", "_k", "_cut", "_r")
+    ranked = running_totals(candidates.withColumn("_one", F.lit(1)), key, ["_u", *identity], ["_one"])
+    return ranked.filter(F.col("_one_so_far") <= F.col("_k")).select(df.columns)
