@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaframe.contract import RAW_COLUMNS
+from voltaframe.contract import RAW_COLUMNS, VEHICLE_CONTRACT, Contract, Field
 from voltaframe.operators import files
 from voltaframe.operators.readings import series_rows
 from voltaframe.plans import ingest as ingest_plan
@@ -158,3 +158,16 @@ def publish_cleaned_version(spark: SparkSession, data_dir: str) -> DataFrame:
     before = write_clean(spark, raw, reg, f"{base}/cleaned", f"{base}/quarantine_time")
     after = write_clean(spark, raw.unionByName(appended), reg, f"{base}/cleaned", f"{base}/quarantine_time")
     return raw_table.version_changes(before, after)
+
+
+def ingest_after_contract_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting raw table after an ingest by a contract that gained the text field
+    ``firmware_version``. The rows stored before are taken over without a copy."""
+    pin_utc(spark)
+    base = run_folder(spark, "ingest_after_contract_change")
+    table = StoredTable(spark, f"{base}/raw")
+    table.adopt(table_path(data_dir, "telemetry_raw"))
+    wider = Contract((*VEHICLE_CONTRACT.fields, Field("firmware_version", "string", nullable=True)))
+    payloads, log = (read_table(spark, data_dir, n) for n in ("landing_payloads", "ingest_log"))
+    rows = raw_table.ingest_payloads(table, payloads, log, f"{base}/quarantine", wider)
+    return rows.select(*RAW_COLUMNS, "firmware_version")
