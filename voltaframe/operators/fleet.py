@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltaframe.functions.stats import correlation
 from voltaframe.operators.readings import READINGS
 from voltaframe.operators.registry import fits_broadcast, load_registry, typed_registry
 from voltaframe.operators.series import SeriesSpec
@@ -141,12 +142,9 @@ def voltage_soc_correlation(rows: DataFrame, min_rows: int = 3) -> DataFrame:
     both = rows.filter(v.isNotNull() & s.isNotNull())
     agg = both.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(v, s).alias("_r"),
-        F.stddev_pop(v).alias("_sv"),
-        F.stddev_pop(s).alias("_ss"),
+        correlation(v, s).alias("pearson_r"),
     )
-    r = F.when((F.col("_sv") > 0) & (F.col("_ss") > 0), F.col("_r"))
-    return agg.filter(F.col("n") >= min_rows).select("vehicle_id", "n", r.alias("pearson_r"))
+    return agg.filter(F.col("n") >= min_rows)
 
 
 def health_trend(checks: DataFrame) -> DataFrame:
