@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.helpers import raw_frame
-from voltaframe.operators import fleet
+from tests.helpers import BASE, raw_frame
+from voltaframe.operators import fleet, models
 
 
 def test_a_constant_signal_has_no_correlation(spark):
@@ -11,3 +11,12 @@ def test_a_constant_signal_has_no_correlation(spark):
             for v in ("moves", "flat") for k in range(5)]
     found = {r["vehicle_id"]: r["pearson_r"] for r in fleet.voltage_soc_correlation(raw_frame(spark, rows)).collect()}
     assert found == {"moves": pytest.approx(1.0), "flat": None}
+
+
+def test_readings_with_a_constant_signal_are_judged_by_the_others(spark):
+    rows = [(k, "V-1", BASE, 50.0 + k % 5, 300.0, 1.0 + k % 3, 40.0 + k % 7, 20.0) for k in range(200)]
+    rows.append((-1, "V-1", BASE, 160.0, 300.0, 1.0, 40.0, 20.0))
+    frame = spark.createDataFrame(rows, "record_index int, vehicle_id string, event_time timestamp, " + ", ".join(f"{c} double" for c in models.ANOMALY_SIGNALS))
+    registry = spark.createDataFrame([("V-1", 400.0)], "vehicle_id string, nominal_voltage double")
+    found = {r["record_index"]: r["reasons"] for r in models.anomaly_scores(frame, registry).collect()}
+    assert list(found) == [-1] and "speed_kmh_outlier" in found[-1]

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltaframe.functions.stats import correlation
 from voltaframe.operators.registry import fits_broadcast
 
 USAGE_FEATURES = ["share_driving", "share_charging", "share_parking", "mean_speed", "mean_temp"]
@@ -130,7 +131,7 @@ def signal_spread(rows: DataFrame, signals: Sequence[str] = ANOMALY_SIGNALS) ->
     correlation matrix, from sums that combine where the readings lie. Only readings
     with all signals count; a signal that never changes has no part in the inverse."""
     whole = rows.dropna(subset=list(signals)).filter(F.col("vehicle_id").isNotNull())
-    pairs = [F.coalesce(F.corr(a, b), F.lit(0.0)) for a in signals for b in signals]
+    pairs = [F.coalesce(correlation(F.col(a), F.col(b)), F.lit(0.0)) for a in signals for b in signals]
     per = whole.groupBy("vehicle_id").agg(
         F.array(*[F.avg(c) for c in signals]).alias("_mean"),
         F.array(*[F.stddev_pop(c) for c in signals]).alias("_sd"),
