@@ -100,3 +100,9 @@ def test_sample_sizes_and_repeatability(spark, folder):
     for vid, n in sizes.items():
         assert counts.get(vid, 0) == max(1, int(np.floor(0.01 * n + 0.5)))
     assert not a.duplicated(["source_file", "record_index"]).any()
+
+
+def test_anomalies_are_found_beside_vehicles_with_constant_signals(spark, folder):
+    found = models.detect_anomalous_readings(spark, folder).toPandas()
+    assert len(found) and (found.reasons.map(len) > 0).all()
+    assert not found.duplicated(["source_file", "record_index"]).any()
