@@ -3,7 +3,19 @@
 import pytest
 
 from tests.helpers import BASE, raw_frame
-from voltaframe.operators import fleet, models
+from voltaframe.operators import fleet, models, readings, series
+
+
+@pytest.mark.parametrize("bucket_seconds", [7, 86_400])
+def test_filling_across_runs_looks_back_from_the_end(spark, capsys, bucket_seconds):
+    speeds = {0: 10.0, 5: None, 10: None, 20: 30.0, 21: None, 90: 50.0, 95: None}
+    spec = series.SeriesSpec("vehicle_id", "event_time", bucket_seconds=bucket_seconds)
+    rows = raw_frame(spark, [{"sec": t, "speed_kmh": v} for t, v in speeds.items()])
+    out = series.fill_across_runs(readings.series_rows(rows, spec=spec), spec, "speed_kmh", 60)
+    found = [r["speed_kmh"] for r in out.orderBy("_t").collect()]
+    assert found == [10.0, 15.0, 20.0, 30.0, None, 50.0, None]
+    out.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out
 
 
 def test_a_constant_signal_has_no_correlation(spark):
