@@ -10,14 +10,16 @@ from voltaframe.operators.readings import READINGS
 from voltaframe.operators.series import _T, SeriesSpec
 
 
-def rolling_mean(filled: DataFrame, column: str, seconds: int, spec: SeriesSpec = READINGS) -> DataFrame:
+def rolling_mean(filled: DataFrame, column: str, seconds: int, spec: SeriesSpec = READINGS,
+                 parts: int | None = None) -> DataFrame:
     """Mean and count of non-NULL ``column`` over the preceding ``seconds``
     (rows of equal second included), per vehicle.
 
     Rows are bucketed by time (buckets much wider than the frame) and the
     range window runs per (vehicle, bucket); the rows of the last ``seconds``
     of each bucket are copied into the next bucket as context, so every frame
-    is complete while no vehicle's rows meet in one task.
+    is complete while no vehicle's rows meet in one task. Large tables need ``parts``
+    partitions (see ``series.stored_parts``) to keep tasks small.
     """
     width = max(3600, 8 * seconds)
     rb = F.floor(F.col(_T) / width)
@@ -26,6 +28,8 @@ def rolling_mean(filled: DataFrame, column: str, seconds: int, spec: SeriesSpec
     edge = F.col(_T) - F.col("_rb") * width >= width - seconds
     context = base.filter(edge).withColumn("_rb", F.col("_rb") + 1).withColumn("_own", F.lit(False))
     both = own.unionByName(context)
+    if parts:
+        both = both.repartition(parts, spec.key, "_rb")
     w = Window.partitionBy(spec.key, "_rb").orderBy(F.col(_T)).rangeBetween(-seconds, 0)
     out = both.select(
         "*",
