@@ -24,11 +24,14 @@ def _valid(df: DataFrame) -> DataFrame:
 
 
 class Watermark:
-    """Tracks the latest event time per micro-batch under ``base``.
-
-    Each micro-batch stores its own latest event time, so the watermark can be
-    rebuilt after a restart; between consecutive micro-batches the running
-    value is also kept in memory on the driver, which saves re-reading it.
+    """Tracks the latest event time under ``base``, per ingest batch and micro-batch.
+
+    A micro-batch may hold several ingest batches (``batch_id``, in ascending order, each
+    of them whole). The watermark of an ingest batch follows from those before it, so
+    results do not depend on how many share a micro-batch. Each micro-batch stores its
+    latest event time, so the watermark can be rebuilt after a restart; between
+    consecutive micro-batches it is also kept in memory, which saves re-reading it.
+    Times are microseconds since the epoch.
     """
 
     def __init__(self, spark: SparkSession, base: str, delay_s: int = DELAY_S):
@@ -36,27 +39,29 @@ class Watermark:
         self._known_epoch = None
         self._latest = None
 
-    def before(self, epoch: int):
+    def before(self, epoch: int) -> int | None:
         """Latest event time of micro-batches before ``epoch`` (None if none)."""
         if self._known_epoch == epoch - 1:
             return self._latest
         marks = read_before(self.spark, self.base, epoch)
-        top = None if marks is None else marks.agg(F.max("max_event_time")).first()[0]
+        top = None if marks is None else marks.agg(F.max("latest")).first()[0]
         self._known_epoch, self._latest = epoch - 1, top
         return top
 
-    def record(self, timed: DataFrame, epoch: int) -> None:
-        latest_before = self.before(epoch)
-        top = timed.agg(F.max("event_time")).first()[0]
-        mark = self.spark.createDataFrame([(top,)], "max_event_time timestamp")
-        write_epoch(mark, self.base, epoch)
-        candidates = [t for t in (latest_before, top) if t is not None]
-        self._known_epoch, self._latest = epoch, (max(candidates) if candidates else None)
+    def advance(self, timed: DataFrame, epoch: int) -> DataFrame:
+        """Record this micro-batch, and return ``batch_id, _wm``: each ingest batch's watermark."""
+        latest, rows = self.before(epoch), []
+        tops = timed.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("top")).collect()
+        for batch_id, top in sorted(tops):
+            rows.append((batch_id, latest))
+            latest = top if latest is None else max(latest, top)
+        write_epoch(self.spark.range(1).select(F.lit(latest).cast("long").alias("latest")), self.base, epoch)
+        self._known_epoch, self._latest = epoch, latest
+        marks = self.spark.createDataFrame(rows, "batch_id long, latest long")
+        return marks.select("batch_id", self.column(F.col("latest")).alias("_wm"))
 
     def column(self, latest):
-        if latest is None:
-            return F.lit(None).cast("timestamp")
-        return F.lit(latest) - F.expr(f"INTERVAL {self.delay_s} SECONDS")
+        return F.timestamp_micros(latest - F.lit(self.delay_s * 1_000_000))
 
 
 class StreamJob:
@@ -67,24 +72,23 @@ class StreamJob:
         self.base = base
         self.watermark = Watermark(spark, base)
 
-    def split_late(self, batch: DataFrame, epoch: int) -> tuple[DataFrame, object]:
+    def split_late(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Rows whose time parses, with ``_late``: they trail their ingest batch's watermark."""
         timed = _timed(batch)
-        latest = self.watermark.before(epoch)
-        wm = self.watermark.column(latest)
-        marked = timed.withColumn("_wm", wm).withColumn(
-            "_late", F.coalesce(F.col("event_time") < F.col("_wm"), F.lit(False))
-        )
-        return marked, latest
+        marked = timed.join(F.broadcast(self.watermark.advance(timed, epoch)), "batch_id")
+        return marked.withColumn("_late", F.coalesce(F.col("event_time") < F.col("_wm"), F.lit(False)))
 
-    def finish(self, timed: DataFrame, epoch: int) -> None:
-        self.watermark.record(timed, epoch)
+    def closing(self, epoch: int):
+        """The watermark after micro-batch ``epoch``, None before any event time."""
+        latest = self.watermark.before(epoch + 1)
+        return None if latest is None else self.watermark.column(F.lit(latest))
 
 
 class LateRows(StreamJob):
     """Rows behind the watermark go to a late-data table."""
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked, _ = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch.persist(), epoch)
         late = marked.filter(F.col("_late")).select(
             "source_file", "record_index", "vehicle_id", "event_time", "batch_id",
             F.col("_wm").alias("watermark"),
@@ -92,7 +96,6 @@ class LateRows(StreamJob):
             .cast("long").alias("lateness_s"),
         ).dropDuplicates(["source_file", "record_index"])
         write_epoch(late, f"{self.base}/late", epoch)
-        self.finish(marked, epoch)
         batch.unpersist()
 
     def result(self) -> DataFrame:
@@ -109,18 +112,17 @@ class WindowedStatusCounts(StreamJob):
         self.window_s = window_s
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked, _ = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch.persist(), epoch)
         timely = _valid(marked.filter(~F.col("_late")))
         start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / self.window_s) * self.window_s)
         part = timely.groupBy(
             start.alias("window_start"), operating_state().alias("vehicle_status")
         ).agg(F.count(F.lit(1)).alias("readings"))
         write_epoch(part, f"{self.base}/partials", epoch)
-        self.finish(marked, epoch)
         # Watermark after this batch: windows ending at or before it are final.
-        after = self.watermark.before(epoch + 1)
+        after = self.closing(epoch)
         if after is not None:
-            self._emit(epoch, self.watermark.column(after))
+            self._emit(epoch, after)
         batch.unpersist()
 
     def _emit(self, epoch: int, wm) -> None:
@@ -153,7 +155,7 @@ class Dedupe(StreamJob):
     BUCKETS = 64
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked, _ = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch.persist(), epoch)
         bucket = F.pmod(F.xxhash64("source_file"), F.lit(self.BUCKETS))
         timely = marked.filter(~F.col("_late")).withColumn("file_bucket", bucket)
         first = timely.dropDuplicates(["source_file", "record_index"])
@@ -164,7 +166,6 @@ class Dedupe(StreamJob):
             first = first.join(keys, ["source_file", "record_index"], "left_anti")
         out = first.select(*RAW_COLUMNS, "file_bucket").sortWithinPartitions("file_bucket")
         write_epoch(out, f"{self.base}/emitted", epoch)
-        self.finish(marked, epoch)
         batch.unpersist()
 
     def result(self) -> DataFrame:
@@ -217,7 +218,7 @@ class DriveSessions(StreamJob):
         self.gap_s = gap_s
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked, _ = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch.persist(), epoch)
         moving = _valid(marked.filter(~F.col("_late"))).filter(F.col("speed_kmh") > 1)
         pieces = moving.select(
             "vehicle_id", F.col("event_time").alias("first_time"), F.col("event_time").alias("last_time"),
@@ -227,11 +228,10 @@ class DriveSessions(StreamJob):
         if open_prev is not None:
             pieces = pieces.unionByName(open_prev.drop(EPOCH))
         merged = self._merge(pieces)
-        self.finish(marked, epoch)
-        after = self.watermark.before(epoch + 1)
+        after = self.closing(epoch)
         end = F.col("last_time") + F.expr(f"INTERVAL {self.gap_s} SECONDS")
         if after is not None:
-            closed_now = end <= self.watermark.column(after)
+            closed_now = end <= after
             write_epoch(merged.filter(closed_now), f"{self.base}/closed", epoch)
             write_epoch(merged.filter(~closed_now), f"{self.base}/open", epoch)
         else:
@@ -289,7 +289,8 @@ class ValidateQuarantine(StreamJob):
 
 class LowSocAlerts(StreamJob):
     """An alert when a vehicle's state of charge drops below the threshold,
-    once per crossing; the per-vehicle state is its last processed value."""
+    once per crossing; the per-vehicle state is its last processed value. Ingest
+    batches are processed one after the other, each in series order."""
 
     def __init__(self, spark: SparkSession, base: str, threshold: float = 10.0):
         super().__init__(spark, base)
@@ -298,7 +299,7 @@ class LowSocAlerts(StreamJob):
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         rows = _series(_timed(batch)).filter(F.col("battery_soc_percent").isNotNull())
         prev = read_at(self.spark, f"{self.base}/state", epoch - 1)
-        w = Window.partitionBy("vehicle_id").orderBy("event_time", "source_file", "record_index")
+        w = Window.partitionBy("vehicle_id").orderBy("batch_id", "event_time", "source_file", "record_index")
         ordered = rows.withColumn("_prev", F.lag("battery_soc_percent").over(w))
         if prev is not None:
             state = prev.select("vehicle_id", F.col("soc").alias("_state"))
@@ -314,7 +315,7 @@ class LowSocAlerts(StreamJob):
             alerts.select("source_file", "record_index", "vehicle_id", F.col("event_time"), soc.alias("soc"), "batch_id"),
             f"{self.base}/alerts", epoch,
         )
-        last = rows.groupBy("vehicle_id").agg(F.max_by("battery_soc_percent", _order()).alias("soc"))
+        last = rows.groupBy("vehicle_id").agg(F.max_by("battery_soc_percent", F.struct("batch_id", _order())).alias("soc"))
         if prev is not None:
             last = prev.drop(EPOCH).join(last, "vehicle_id", "left_anti").unionByName(last)
         write_epoch(last, f"{self.base}/state", epoch)
@@ -334,8 +335,8 @@ def run_stream(stream: DataFrame, body, checkpoint: str) -> None:
 
 
 def readings_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The readings stream: files of the raw table in commit order, each file
-    one micro-batch by default (one ingest run appends one file)."""
+    """The readings stream: files of the raw table in commit order, each file one
+    micro-batch by default. No ingest batch may be split over two micro-batches."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(path)
 
 
