@@ -150,6 +150,24 @@ def test_remembered_words_give_the_tokenizers_ids(monkeypatch):
             assert packing.np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together():
+    path = packing.default_tokenizer()
+    memory, plain, calls = packing.WordMemory(path), packing._tokenizer(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    memory.tokenizer = Counting()
+    # Made up for this test: many words, and white space of all kinds between them.
+    texts = [" ".join(f"w{i}x{k}é," for k in range(200)) for i in range(5)]
+    texts += ["", " ", "a  b \n c\n", " first", "last ", "tab\t x", "\u3000 wide \u3000", "one </s> two"]
+    for text, ids in zip(texts, memory.encode(texts), strict=True):
+        assert packing.np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(calls) < 2 * len(texts)
+
+
 def test_exchanges_reach_every_piece_of_a_sequence():
     # One sequence of many short pieces: only the last two, exchanged for one, fill the other.
     lengths = packing.np.array([1] * 45 + [30, 31] + [60, 39])

@@ -32,6 +32,8 @@ GROUP_PIECES = 20_000
 REMEMBERED_WORDS = 1_000_000
 # The tokenizer starts a new token at a single blank between two other characters.
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
+# A blank at the end or beside other white space, where no token needs to start.
+_LOOSE_BLANK = re.compile(r" (?:(?=\s|\Z)|(?<=\s ))")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -43,22 +45,55 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _words(text: str) -> list[str]:
+    """What ``text`` begins with, then its words, each without the blank before it."""
+    if _LOOSE_BLANK.search(text):
+        first, *others = _BREAK.split(text)
+        return [first, *(w[1:] for w in others)]
+    return text.split(" ")
+
+
 class WordMemory:
     """Token ids of texts, put together from those of their words."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = _tokenizer(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        # In a byte-level vocabulary each character of a token stands for one byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, number in vocabulary.items():
+            self.token_bytes[number] = len(token)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        words = [_BREAK.split(t) for t in texts]
+        words = [_words(t) for t in texts]
+        firsts = self._one_by_one([ws.pop(0) for ws in words])
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in {w for ws in words for w in ws} if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        new = set().union(*words).difference(self.known)
+        last = [w for w in new if w[-1].isspace()]
+        self.known.update(zip(last, self._one_by_one([f" {w}" for w in last]), strict=True))
+        inner = list(new.difference(last))
+        self.known.update(zip(inner, self._together([f" {w}" for w in inner]), strict=True))
+        return [first + b"".join(map(self.known.__getitem__, ws)) for first, ws in zip(firsts, words, strict=True)]
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, which is faster, and cut its ids where the words end."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        reached = np.cumsum(self.token_bytes[ids])
+        wanted = np.cumsum([len(w.encode()) for w in words])
+        ends = np.searchsorted(reached, wanted)
+        if not len(ids) or reached[-1] != wanted[-1] or (reached[ends] != wanted).any():
+            return self._one_by_one(words)
+        data, cuts = ids.tobytes(), [0, *((ends + 1) * 4).tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -87,10 +122,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
                     ids = np.frombuffer(found + end, dtype="<u4")
                     for k, (start, length) in enumerate(cut(len(ids), size)):
                         own = ids[start : start + length]
-                        rows.append((doc_id, k, start, length, zlib.crc32(own.tobytes()), own.astype("int32")))
-                made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                        rows.append((doc_id, k, start, length, zlib.crc32(own), *([own.astype("int32")] if with_ids else [])))
+                made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
                 made["doc_id"] = made["doc_id"].astype("Int64")
-                yield made if with_ids else made.drop(columns="ids")
+                yield made
 
     return docs.select("doc_id", "text").mapInPandas(tokenize, PIECES + (", ids array<int>" if with_ids else ""))
 
