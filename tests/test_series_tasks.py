@@ -27,6 +27,7 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, small_tasks, vehicles)
     rows = readings.series_rows(_raw(spark, vehicles, 20))
     assert rows.count() == vehicles * 20
     assert most_in_a_task(rows) <= 200
+    assert most_in_a_task(rows._series_source) <= 200
     stored = series.materialize(readings.fill_readings(rows), readings.READINGS, series.stored_parts(rows))
     assert stored.count() == vehicles * 20
     assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 200
