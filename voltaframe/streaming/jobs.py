@@ -188,10 +188,11 @@ def _state_row():
 
 class LatestState(StreamJob):
     """Per-vehicle latest valid reading, upserted after every micro-batch; no
-    row is dropped for lateness (a late row wins only if it is later)."""
+    row is dropped for lateness (a late row wins only if it is later). Copies of a
+    reading are equal, so they need not be removed first."""
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        rows = _series(_timed(batch))
+        rows = _valid(_timed(batch))
         last = rows.groupBy("vehicle_id").agg(F.max_by(_state_row(), _order()).alias("_r")).select("vehicle_id", "_r.*")
         prev = read_at(self.spark, f"{self.base}/state", epoch - 1)
         if prev is not None:
