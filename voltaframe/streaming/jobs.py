@@ -172,10 +172,6 @@ class Dedupe(StreamJob):
         return read_epochs(self.spark, f"{self.base}/emitted").select(*RAW_COLUMNS)
 
 
-def _series(marked: DataFrame) -> DataFrame:
-    return _valid(marked).dropDuplicates(["source_file", "record_index"])
-
-
 def _order():
     return F.struct("event_time", "source_file", "record_index")
 
@@ -291,14 +287,16 @@ class ValidateQuarantine(StreamJob):
 class LowSocAlerts(StreamJob):
     """An alert when a vehicle's state of charge drops below the threshold,
     once per crossing; the per-vehicle state is its last processed value. Ingest
-    batches are processed one after the other, each in series order."""
+    batches are processed one after the other, each in series order. A copy of a reading
+    follows it with the same value, which is no crossing."""
 
     def __init__(self, spark: SparkSession, base: str, threshold: float = 10.0):
         super().__init__(spark, base)
         self.threshold = threshold
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        rows = _series(_timed(batch)).filter(F.col("battery_soc_percent").isNotNull())
+        rows = _valid(_timed(batch)).filter(F.col("battery_soc_percent").isNotNull())
+        rows = rows.select("vehicle_id", "battery_soc_percent", "event_time", "source_file", "record_index", "batch_id").persist()
         prev = read_at(self.spark, f"{self.base}/state", epoch - 1)
         w = Window.partitionBy("vehicle_id").orderBy("batch_id", "event_time", "source_file", "record_index")
         ordered = rows.withColumn("_prev", F.lag("battery_soc_percent").over(w))
@@ -320,6 +318,7 @@ class LowSocAlerts(StreamJob):
         if prev is not None:
             last = prev.drop(EPOCH).join(last, "vehicle_id", "left_anti").unionByName(last)
         write_epoch(last, f"{self.base}/state", epoch)
+        rows.unpersist()
 
     def result(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.base}/alerts").drop(EPOCH)
