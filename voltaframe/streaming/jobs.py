@@ -73,9 +73,10 @@ class StreamJob:
         self.watermark = Watermark(spark, base)
 
     def split_late(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """Rows whose time parses, with ``_late``: they trail their ingest batch's watermark."""
-        timed = _timed(batch)
-        marked = timed.join(F.broadcast(self.watermark.advance(timed, epoch)), "batch_id")
+        """Rows whose time parses, with ``_late``: they trail their ingest batch's watermark.
+        They are kept in ``timed`` until the micro-batch is done, so that times are parsed once."""
+        self.timed = _timed(batch).persist()
+        marked = self.timed.join(F.broadcast(self.watermark.advance(self.timed, epoch)), "batch_id")
         return marked.withColumn("_late", F.coalesce(F.col("event_time") < F.col("_wm"), F.lit(False)))
 
     def closing(self, epoch: int):
@@ -88,7 +89,7 @@ class LateRows(StreamJob):
     """Rows behind the watermark go to a late-data table."""
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch, epoch)
         late = marked.filter(F.col("_late")).select(
             "source_file", "record_index", "vehicle_id", "event_time", "batch_id",
             F.col("_wm").alias("watermark"),
@@ -96,7 +97,7 @@ class LateRows(StreamJob):
             .cast("long").alias("lateness_s"),
         ).dropDuplicates(["source_file", "record_index"])
         write_epoch(late, f"{self.base}/late", epoch)
-        batch.unpersist()
+        self.timed.unpersist()
 
     def result(self) -> DataFrame:
         out = read_epochs(self.spark, f"{self.base}/late")
@@ -112,7 +113,7 @@ class WindowedStatusCounts(StreamJob):
         self.window_s = window_s
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch, epoch)
         timely = _valid(marked.filter(~F.col("_late")))
         start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / self.window_s) * self.window_s)
         part = timely.groupBy(
@@ -123,7 +124,7 @@ class WindowedStatusCounts(StreamJob):
         after = self.closing(epoch)
         if after is not None:
             self._emit(epoch, after)
-        batch.unpersist()
+        self.timed.unpersist()
 
     def _emit(self, epoch: int, wm) -> None:
         partials = read_epochs(self.spark, f"{self.base}/partials").filter(F.col(EPOCH) <= epoch)
@@ -155,7 +156,7 @@ class Dedupe(StreamJob):
     BUCKETS = 64
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch, epoch)
         bucket = F.pmod(F.xxhash64("source_file"), F.lit(self.BUCKETS))
         timely = marked.filter(~F.col("_late")).withColumn("file_bucket", bucket)
         first = timely.dropDuplicates(["source_file", "record_index"])
@@ -166,7 +167,7 @@ class Dedupe(StreamJob):
             first = first.join(keys, ["source_file", "record_index"], "left_anti")
         out = first.select(*RAW_COLUMNS, "file_bucket").sortWithinPartitions("file_bucket")
         write_epoch(out, f"{self.base}/emitted", epoch)
-        batch.unpersist()
+        self.timed.unpersist()
 
     def result(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.base}/emitted").select(*RAW_COLUMNS)
@@ -215,7 +216,7 @@ class DriveSessions(StreamJob):
         self.gap_s = gap_s
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marked = self.split_late(batch.persist(), epoch)
+        marked = self.split_late(batch, epoch)
         moving = _valid(marked.filter(~F.col("_late"))).filter(F.col("speed_kmh") > 1)
         pieces = moving.select(
             "vehicle_id", F.col("event_time").alias("first_time"), F.col("event_time").alias("last_time"),
@@ -234,7 +235,7 @@ class DriveSessions(StreamJob):
         else:
             write_epoch(merged.limit(0), f"{self.base}/closed", epoch)
             write_epoch(merged, f"{self.base}/open", epoch)
-        batch.unpersist()
+        self.timed.unpersist()
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces (sessions or single readings) whose gap is under the limit."""
