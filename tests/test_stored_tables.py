@@ -138,3 +138,12 @@ def test_an_unusual_combination_of_usual_values_is_flagged(spark):
     found = {r["record_index"]: r for r in models.anomaly_scores(frame, registry).collect()}
     assert found[-1]["reasons"] == ["unusual_combination"] and found[-1]["max_abs_z"] < 2.5
     assert len(found) < 10
+
+
+def test_the_version_is_read_without_a_job(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table")
+    table.append(spark.range(3).withColumn("source_file", F.lit("a")))
+    spark.sparkContext.setJobGroup("read-version", "")
+    assert table.version().number == 1
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("read-version")
+    spark.sparkContext.setJobGroup("after", "")
