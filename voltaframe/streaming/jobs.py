@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +51,16 @@ class Watermark:
 
     def advance(self, timed: DataFrame, epoch: int) -> DataFrame:
         """Record this micro-batch, and return ``batch_id, _wm``: each ingest batch's watermark."""
-        latest, rows = self.before(epoch), []
+        latest, ids, before = self.before(epoch), [], []
         tops = timed.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("top")).collect()
         for batch_id, top in sorted(tops):
-            rows.append((batch_id, latest))
+            ids.append(batch_id)
+            before.append(latest)
             latest = top if latest is None else max(latest, top)
-        write_epoch(self.spark.range(1).select(F.lit(latest).cast("long").alias("latest")), self.base, epoch)
+        write_epoch(self.spark.range(0, 1, 1, 1).select(F.lit(latest).cast("long").alias("latest")), self.base, epoch)
         self._known_epoch, self._latest = epoch, latest
-        marks = self.spark.createDataFrame(rows, "batch_id long, latest long")
+        # An Arrow table becomes a local relation; a list of rows would pass through Python workers.
+        marks = self.spark.createDataFrame(pa.table({"batch_id": pa.array(ids, pa.int64()), "latest": pa.array(before, pa.int64())}))
         return marks.select("batch_id", self.column(F.col("latest")).alias("_wm"))
 
     def column(self, latest):
